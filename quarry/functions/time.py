@@ -96,8 +96,9 @@ def epoch_millis_utc_wall(millis: Column | str) -> Column:
 
 
 def epoch_millis_year(millis: Column | str) -> Column:
-    """Four-digit UTC year of an epoch-milliseconds value, as text."""
-    return F.format_string("%04d", F.year(epoch_millis_utc_wall(millis)))
+    """Four-digit UTC year of an epoch-milliseconds value, as text; NULL for NULL."""
+    millis = _col(millis)
+    return F.when(millis.isNotNull(), F.format_string("%04d", F.year(epoch_millis_utc_wall(millis))))
 
 
 def hive_timestamp_text(millis: Column | str) -> Column:
