@@ -63,3 +63,24 @@ def number_rows(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
         "__opid", *[f"__o{i}" for i in range(len(groups))])
     pos = (F.col("__before") + (F.col(mono) - F.col("__first")) + 1).cast("bigint")
     return joined.withColumn(position_col, pos).drop(tie, pid, mono, "__first", "__before")
+
+
+def prefix_sums(df: DataFrame, order: str, value: str, out_col: str = "cum_before",
+                partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over all rows sorting before each row by ``order``.
+
+    ``order`` must be unique.  Rows are range-partitioned, summed locally, and each partition
+    is shifted by the totals of the partitions before it (a table of one row per partition).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pid = "__pid"
+    laid = df.repartitionByRange(n, F.col(order)).withColumn(pid, F.spark_partition_id())
+    running = Window.partitionBy(pid).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = laid.withColumn("__local", F.coalesce(F.sum(value).over(running), F.lit(0)))
+    totals = laid.groupBy(pid).agg(F.sum(value).alias("__t"))
+    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__t").over(before), F.lit(0)))
+    joined = local.join(F.broadcast(offsets.select(pid, "__off")), pid)
+    return joined.withColumn(out_col, (F.col("__off") + F.col("__local")).cast("bigint")) \
+        .drop(pid, "__local", "__off")
