@@ -4,6 +4,10 @@ An unpartitioned ``row_number()`` window pulls every row into one task.  :func:`
 instead range-partitions the rows (a hot group is spread over many partitions), numbers them
 inside each partition with ``monotonically_increasing_id`` after a local sort, and adds the
 count of the group's rows in earlier partitions, computed from a small per-partition summary.
+
+The range partitioner samples its bounds afresh each time its input is computed, so the laid
+out rows (with their partition id and in-partition index) are written once to the shared
+folder and both the summary and the final join read that one copy.
 """
 
 from __future__ import annotations
@@ -13,6 +17,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import new_location
+
+
+def freeze(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    This pins values that depend on how the rows were laid out (partition ids, positions)
+    and cuts the lineage, so later branches and retried tasks all see the same rows.
+    """
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
 def secondary_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Total order on a mixed-direction composite key (e.g. salary desc, age asc)."""
@@ -46,10 +63,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
     full_order = group_order + list(order) + [F.col(tie)]
     # The tie-break spreads rows equal on every key over several range partitions.
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
-    laid = (keyed.repartitionByRange(n, *full_order)
-            .sortWithinPartitions(*full_order)
-            .withColumn(pid, F.spark_partition_id())
-            .withColumn(mono, F.monotonically_increasing_id()))
+    laid = freeze(keyed.repartitionByRange(n, *full_order)
+                  .sortWithinPartitions(*full_order)
+                  .withColumn(pid, F.spark_partition_id())
+                  .withColumn(mono, F.monotonically_increasing_id()), "numbering")
     summary = laid.groupBy(pid, *groups).agg(F.count(F.lit(1)).alias("__n"),
                                              F.min(mono).alias("__first"))
     before = Window.partitionBy(*groups).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
@@ -75,7 +92,8 @@ def prefix_sums(df: DataFrame, order: str, value: str, out_col: str = "cum_befor
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = "__pid"
-    laid = df.repartitionByRange(n, F.col(order)).withColumn(pid, F.spark_partition_id())
+    laid = freeze(df.repartitionByRange(n, F.col(order)).withColumn(pid, F.spark_partition_id()),
+                  "prefix-sums")
     running = Window.partitionBy(pid).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = laid.withColumn("__local", F.coalesce(F.sum(value).over(running), F.lit(0)))
     totals = laid.groupBy(pid).agg(F.sum(value).alias("__t"))

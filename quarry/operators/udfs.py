@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions inside the task closures, so Python workers need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,7 +24,12 @@ _INT = re.compile(r"[+-]?[0-9]+")
 _INT32 = (-(2 ** 31), 2 ** 31 - 1)
 _INT64 = (-(2 ** 63), 2 ** 63 - 1)
 
-RATING_STRUCT = "movie int, rate int, timestamp timestamp, uid string"
+RATING_STRUCT = T.StructType([
+    T.StructField("movie", T.IntegerType()),
+    T.StructField("rate", T.IntegerType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("uid", T.StringType()),
+])
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:

@@ -31,7 +31,9 @@ WITH split AS (
 )
 """
 
-SALARY_ORDER = [F.desc("salary"), F.asc("age")]
+def salary_order() -> list:
+    """Salary descending, then age ascending."""
+    return [F.desc("salary"), F.asc("age")]
 
 
 def _payroll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def _payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _salary_text(rows: DataFrame) -> DataFrame:
     line = F.concat_ws("\t", "name", F.col("age").cast("string"), F.col("salary").cast("string"))
-    return rows.orderBy(*SALARY_ORDER).select(line.alias("value"))
+    return rows.orderBy(*salary_order()).select(line.alias("value"))
 
 
 def _read_salary_text(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +59,7 @@ def salary_secondary_sort_job(spark: SparkSession, data_dir: str, output: str |
     checked = rows.withColumn("salary", F.when(F.col("good"), F.col("salary")).otherwise(
         F.raise_error(F.concat(F.lit("unparseable salary line in "), F.col("src_file"),
                                F.lit(" at offset "), F.col("byte_offset").cast("string"))).cast("int")))
-    distinct = secondary_sort_distinct(checked, ["salary", "age"], "name", SALARY_ORDER)
+    distinct = secondary_sort_distinct(checked, ["salary", "age"], "name", salary_order())
     _salary_text(distinct).write.mode("errorifexists").text(out)
     return _read_salary_text(spark, out)
 
@@ -68,7 +70,7 @@ def salary_sort_quarantine(spark: SparkSession, data_dir: str, output: str | Non
     rows = _payroll(spark, data_dir)
     rows.where(~F.col("good")).select("src_file", "byte_offset", "line") \
         .write.mode("errorifexists").parquet(f"{out}/quarantine")
-    distinct = secondary_sort_distinct(rows.where("good"), ["salary", "age"], "name", SALARY_ORDER)
+    distinct = secondary_sort_distinct(rows.where("good"), ["salary", "age"], "name", salary_order())
     _salary_text(distinct).write.mode("errorifexists").text(f"{out}/sorted")
     return _read_salary_text(spark, f"{out}/sorted")
 
@@ -81,7 +83,7 @@ SELECT min(name) AS name, age, salary FROM good GROUP BY salary, age
 def salary_total_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good line in one total order (salary desc, age asc, name asc) with its position."""
     rows = _payroll(spark, data_dir).where("good").select("name", "age", "salary")
-    return number_rows(rows, SALARY_ORDER + [F.asc("name")])
+    return number_rows(rows, salary_order() + [F.asc("name")])
 
 
 SALARY_TOTAL_ORDER_SQL = PAYROLL_GOOD_CTE + """

@@ -17,6 +17,7 @@ from quarry.operators.aggregates import share_of_total
 from quarry.operators.cleaning import count_malformed, observed_clean
 from quarry.operators.parsing import clean_searches, search_fields, typed_searches
 from quarry.operators.ranking import top_k, top_n_per_group
+from quarry.operators.sketches import frequent_items
 from quarry.session import new_location
 from quarry.sinks.text import read_lines_back, read_sharded_lines, write_lines, write_sharded_lines
 from quarry.sources.tables import read_lines
@@ -309,3 +310,12 @@ def splittable_rewrite(spark: SparkSession, data_dir: str, output: str | None =
     out = output or new_location(spark, "search-rewrite")
     _search(spark, data_dir).write.mode("overwrite").option("compression", codec).parquet(out)
     return spark.read.parquet(out)
+
+
+def approx_query_frequency(spark: SparkSession, data_dir: str, support: float = 0.001,
+                           k: int = 10000) -> DataFrame:
+    """Queries holding at least ``support`` of the clean non-empty queries, with approximate
+    counts from one pass of bounded-memory Misra-Gries summaries."""
+    clean = clean_searches(_search(spark, data_dir)).where(F.col("query") != "")
+    found = frequent_items(clean, "query", support, k)
+    return found.select(F.col("item").alias("query"), F.col("estimate").alias("approx_searches"))
