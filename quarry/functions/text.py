@@ -21,6 +21,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_REGEX_SPECIAL = set("\\^$.|?*+()[]{}")
+
+
+def _split_pattern(sep: str) -> str:
+    """``sep`` as a split pattern: a plain single character stays as is (Spark splits on it
+    without a regex), anything else is quoted."""
+    return sep if len(sep) == 1 and sep not in _REGEX_SPECIAL else _quote(sep)
+
+
 def java_split(line: Column | str, sep: str) -> Column:
     """Fields of ``line`` split on the literal ``sep`` exactly as Java's ``String.split``.
 
@@ -30,12 +39,14 @@ def java_split(line: Column | str, sep: str) -> Column:
       and inner empty fields.
     """
     line = _col(line)
-    q = _quote(sep)
-    stripped = F.regexp_replace(line, f"(?:{q})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(line, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(line, f"(?:{_quote(sep)})+\\z", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, q, -1))
+        .otherwise(F.split(stripped, _split_pattern(sep), -1))
     )
 
 

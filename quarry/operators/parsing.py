@@ -18,6 +18,19 @@ FILE_MONTH_PATTERN = r"(?:^|/)(\d{6})/"
 SCORE_MONTH_PATTERN = r"month=([^/]*)/"
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` so that each is computed once per row.
+
+    Spark pushes a filter below the projection that defines the columns it tests, inlining
+    their whole definitions; for a parse that references the split fields many times this
+    multiplies the work.  A generator is a barrier to that pushdown, so the columns are
+    produced by ``inline`` over a one-element array of one struct: later filters on them stay
+    above it and read plain values.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def _ymd_date(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date")
 
@@ -50,17 +63,15 @@ def clean_searches(lines: DataFrame) -> DataFrame:
 
 def typed_searches(lines: DataFrame) -> DataFrame:
     """Clean search lines as typed events (time, rank, click order, late flag)."""
-    clean = clean_searches(lines).withColumn(
-        "__tp", time_parts("event_text", SEARCH_TIME_PATTERN))
-    event_time = search_time_from_parts(F.col("__tp"))
+    clean = clean_searches(lines)
     day_date = _ymd_date(F.col("day"))
-    return (clean
-            .withColumn("event_time", event_time)
-            .withColumn("result_rank", digits_int("rank_text"))
-            .withColumn("click_order", digits_int("click_text"))
-            .withColumn("late", F.to_date("event_time") < day_date)
-            .withColumn("day_date", day_date)
-            .drop("__tp"))
+    typed = computed_once(clean, {
+        "event_time": search_time_from_parts(time_parts("event_text", SEARCH_TIME_PATTERN)),
+        "result_rank": digits_int("rank_text"),
+        "click_order": digits_int("click_text"),
+        "day_date": day_date,
+    })
+    return typed.withColumn("late", F.to_date("event_time") < F.col("day_date"))
 
 
 # ---------------------------------------------------------------- order log
@@ -69,24 +80,27 @@ def order_fields(lines: DataFrame) -> DataFrame:
     """Order lines with parsed parts and ``reason``: NULL for a valid order, else
     ``field_count``, ``bad_time`` or ``bad_number``, checked in that order."""
     f = F.col("fields")
-    df = (lines
-          .withColumn("fields", java_split("line", "\t"))
-          .withColumn("n_fields", F.size("fields"))
-          .withColumn("user_id", field(f, 1))
-          .withColumn("__tp", time_parts(field(f, 2), ORDER_TIME_PATTERN))
-          .withColumn("order_time", order_time_from_parts(F.col("__tp")))
-          .withColumn("title", field(f, 3))
-          .withColumn("price_text", field(f, 4))
-          .withColumn("quantity_text", field(f, 5))
-          .withColumn("product_id", field(f, 6))
-          .withColumn("price_dec", decimal_value("price_text", 38, 10))
-          .withColumn("unit_price", double_value("price_text"))
-          .withColumn("quantity", strict_int("quantity_text")))
+    split = lines.withColumn("fields", java_split("line", "\t"))
+    time_text = field(f, 2)
+    parts = time_parts(time_text, ORDER_TIME_PATTERN)
+    price_text = field(f, 4)
+    df = computed_once(split, {
+        "n_fields": F.size(f),
+        "user_id": field(f, 1),
+        "order_time": order_time_from_parts(parts),
+        "title": field(f, 3),
+        "price_text": price_text,
+        "quantity_text": field(f, 5),
+        "product_id": field(f, 6),
+        "price_dec": decimal_value(price_text, 38, 10),
+        "unit_price": double_value(price_text),
+        "quantity": strict_int(field(f, 5)),
+    })
     reason = (F.when(F.col("n_fields") != 6, F.lit("field_count"))
               .when(F.col("order_time").isNull(), F.lit("bad_time"))
               .when(F.col("unit_price").isNull() | F.col("price_dec").isNull()
                     | F.col("quantity").isNull(), F.lit("bad_number")))
-    return df.withColumn("reason", reason).drop("__tp")
+    return df.withColumn("reason", reason)
 
 
 def typed_orders(lines: DataFrame, on_bad_number: str = "drop") -> DataFrame:
