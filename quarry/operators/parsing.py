@@ -111,11 +111,12 @@ def typed_orders(lines: DataFrame, on_bad_number: str = "drop") -> DataFrame:
     """
     df = order_fields(lines)
     if on_bad_number == "fail":
-        guard = F.when(F.col("reason") == "bad_number", F.raise_error(F.concat(
+        fail = F.raise_error(F.concat(
             F.lit("unparseable price or quantity in "), F.col("src_file"), F.lit(" at offset "),
-            F.col("byte_offset").cast("string"))))
-        df = df.where(F.col("reason").isNull() | (F.col("reason") == "bad_number"))
-        df = df.withColumn("quantity", F.coalesce(guard.cast("int"), F.col("quantity")))
+            F.col("byte_offset").cast("string")))
+        # The raise sits in the filter itself, so every such line reaches it.
+        df = df.where(F.when(F.col("reason") == "bad_number", fail.cast("boolean"))
+                      .otherwise(F.col("reason").isNull()))
     else:
         df = df.where(F.col("reason").isNull())
     file_month = F.regexp_extract("src_file", FILE_MONTH_PATTERN, 1)
