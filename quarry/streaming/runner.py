@@ -17,8 +17,9 @@ from quarry.sources.tables import LINE_SCHEMA
 
 def read_line_stream(spark: SparkSession, source: str, schema: str = LINE_SCHEMA,
                      files_per_batch: int | None = None) -> DataFrame:
-    """A stream of line-table rows from the Parquet files landing under ``source``."""
-    reader = spark.readStream.schema(schema)
+    """A stream of line-table rows from the Parquet files landing anywhere under ``source``
+    (sub-folders included, e.g. one per upload)."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
