@@ -108,3 +108,13 @@ def key_range_id(row_key: Column, splits: Sequence[str]) -> Column:
     """Number of split keys less than or equal to ``row_key`` (byte order), 0..len(splits)."""
     arr = F.array(*[F.lit(s) for s in splits])
     return F.size(F.filter(arr, lambda s: s <= row_key)).cast("int")
+
+
+def cells_put(cells: DataFrame, puts: DataFrame, specs: DataFrame) -> DataFrame:
+    """Apply a batch of puts to a cell table: a rewrite adds a version, caps then apply.
+
+    Puts to undeclared families are dropped (see :func:`rejected_puts` to report them).  The
+    result is a new table; write it to a new location rather than over ``cells``.
+    """
+    both = cells.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS))
+    return compact(both, specs)

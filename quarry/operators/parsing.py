@@ -107,7 +107,7 @@ def typed_orders(lines: DataFrame, on_bad_number: str = "drop") -> DataFrame:
     """Valid orders with ``total``, exact ``amount``, ``year_month`` and ``late``.
 
     ``on_bad_number='fail'`` makes the job raise on a line with a valid time but a bad price or
-    quantity (a bad time alone still drops the line), as the original batch job does.
+    quantity (a bad time alone still drops the line), as the strict batch job requires.
     """
     df = order_fields(lines)
     if on_bad_number == "fail":
@@ -180,3 +180,40 @@ def typed_scores(lines: DataFrame) -> DataFrame:
             .withColumn("course_id", field(f, 2))
             .withColumn("score", strict_int(raw_score))
             .withColumn("valid_score", F.when(digits.between(0, 100), digits)))
+
+
+# ---------------------------------------------------------------- generic
+
+def scan_delimited(lines: DataFrame, schema: list[tuple[str, str]], sep: str = "\t",
+                   on_error: str = "fail", col: str = "line") -> DataFrame:
+    """Type the leading fields of each line by position (``[(name, type), ...]``).
+
+    Fields split the Java way and extra fields are ignored.  Integer types accept an optional
+    sign and ASCII digits only.  A short line or a field that does not convert fails the job
+    (``on_error='fail'``) or drops the line (``'drop'``).
+    """
+    f = F.col("__fields")
+    df = lines.withColumn("__fields", java_split(col, sep))
+    typed = {}
+    for i, (name, kind) in enumerate(schema, start=1):
+        raw = field(f, i)
+        if kind in ("int", "integer"):
+            typed[name] = strict_int(raw)
+        elif kind in ("bigint", "long"):
+            typed[name] = strict_long(raw)
+        elif kind == "double":
+            typed[name] = double_value(raw)
+        elif kind == "string":
+            typed[name] = raw
+        else:
+            typed[name] = raw.try_cast(kind)
+    parsed = computed_once(df, typed)
+    ok = F.lit(True)
+    for name in typed:
+        ok = ok & F.col(name).isNotNull()
+    if on_error == "fail":
+        fail = F.raise_error(F.concat(F.lit("line does not match the schema: "), F.col(col)))
+        parsed = parsed.where(F.when(ok, F.lit(True)).otherwise(fail.cast("boolean")))
+    else:
+        parsed = parsed.where(ok)
+    return parsed.drop("__fields")

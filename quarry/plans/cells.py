@@ -277,8 +277,8 @@ def region_split_planning(spark: SparkSession, data_dir: str, parts: int = 16,
 
     A region is split at the key (not its first) that puts the count of puts below it closest
     to half the region (ties: the smaller key).  Per-key counts with prefix sums are computed
-    once and stored; each round splits every oversized region at once and only the region
-    boundaries (a few per round) travel to the driver.
+    once and stored; each pass splits every oversized region at once and only the region
+    boundaries (a few per pass) travel to the driver.
     """
     loc = location or new_location(spark, "region-keys")
     puts = _puts(spark, data_dir)

@@ -103,7 +103,7 @@ def _read_top_orders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def monthly_top_orders_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The original batch job: text lines ``user_id year_month<TAB>total``, sorted by user,
+    """The strict batch job: text lines ``user_id year_month<TAB>total``, sorted by user,
     year-month as text and total descending.  A bad price or quantity after a valid time fails
     the job before anything is committed."""
     out = output or new_location(spark, "monthly-top-orders")

@@ -1,8 +1,8 @@
 """Salary sort jobs over ``payroll_lines``: salary descending, then age ascending.
 
 A good line has at least 3 tab fields (Java split) whose second and third fields are 32-bit
-integers written as an optional sign and ASCII digits.  The original job collapses people
-tied on (salary, age) into one output row; :func:`salary_total_order` keeps every row.
+integers written as an optional sign and ASCII digits.  The sort job collapses people tied
+on (salary, age) into one output row; :func:`salary_total_order` keeps every row.
 """
 
 from __future__ import annotations
