@@ -18,10 +18,10 @@ def _col(c: Column | str) -> Column:
 
 
 def time_parts(text: Column | str, pattern: str) -> Column:
-    """The numeric parts of a time text as ``array<int>``, NULL unless it matches ``pattern``."""
+    """The numeric parts of a time text as ``array<string>``, NULL unless it matches
+    ``pattern`` (whose parts are digits separated by ``-``, ``:``, space or ``.``)."""
     text = _col(text)
-    return F.when(text.rlike(pattern),
-                  F.transform(F.split(text, "[-: .]"), lambda x: x.cast("int")))
+    return F.when(text.rlike(pattern), F.split(text, "[-: .]"))
 
 
 def _month_days(y: Column, m: Column) -> Column:
@@ -30,7 +30,7 @@ def _month_days(y: Column, m: Column) -> Column:
 
 def order_time_from_parts(p: Column) -> Column:
     """Resolve ``[y, M, d, H, m, s, ms]`` parts (see :func:`order_time`)."""
-    y, mo, d, h, mi, s, ms = (p[i] for i in range(7))
+    y, mo, d, h, mi, s, ms = (p[i].cast("int") for i in range(7))
     midnight_24 = (h == 24) & (mi == 0) & (s == 0) & (ms == 0)
     valid = (
         p.isNotNull() & (y >= 1) & mo.between(1, 12) & d.between(1, 31)
@@ -56,7 +56,7 @@ def order_time(text: Column | str) -> Column:
 
 def search_time_from_parts(p: Column) -> Column:
     """Resolve ``[y, M, d, H, m, s]`` parts strictly (see :func:`search_time`)."""
-    y, mo, d, h, mi, s = (p[i] for i in range(6))
+    y, mo, d, h, mi, s = (p[i].cast("int") for i in range(6))
     valid = (
         p.isNotNull() & (y >= 1) & mo.between(1, 12) & (d >= 1) & h.between(0, 23)
         & mi.between(0, 59) & s.between(0, 59)

@@ -23,12 +23,12 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
     Spark pushes a filter below the projection that defines the columns it tests, inlining
     their whole definitions; for a parse that references the split fields many times this
-    multiplies the work.  A generator is a barrier to that pushdown, so the columns are
-    produced by ``inline`` over a one-element array of one struct: later filters on them stay
-    above it and read plain values.
+    multiplies the work.  The columns are computed together in one projection (generated code
+    with common subexpressions shared) into a struct, and a generator unpacks the struct.  A
+    filter on a generator's output is not pushed below it, so later filters read plain values.
     """
-    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
-    return df.select("*", F.inline(F.array(packed)))
+    packed = df.withColumn("__packed", F.struct(*[c.alias(name) for name, c in columns.items()]))
+    return packed.select(*[F.col(c) for c in df.columns], F.inline(F.array("__packed")))
 
 
 def _ymd_date(text: Column) -> Column:
@@ -39,10 +39,12 @@ def _ymd_date(text: Column) -> Column:
 
 def search_fields(lines: DataFrame) -> DataFrame:
     """Search lines with ``fields`` (Java split on tab), ``n_fields`` and the file's ``day``."""
-    return (lines
-            .withColumn("fields", java_split("line", "\t"))
-            .withColumn("n_fields", F.size("fields"))
-            .withColumn("day", F.regexp_extract("src_file", SEARCH_DAY_PATTERN, 1)))
+    split = java_split("line", "\t")
+    return computed_once(lines, {
+        "fields": split,
+        "n_fields": F.size(split),
+        "day": F.regexp_extract("src_file", SEARCH_DAY_PATTERN, 1),
+    })
 
 
 def clean_searches(lines: DataFrame) -> DataFrame:
@@ -138,12 +140,14 @@ ORDER_COLUMNS = ["src_file", "byte_offset", "user_id", "order_time", "title", "u
 def payroll_fields(lines: DataFrame) -> DataFrame:
     """Salary lines with ``name``, ``age``, ``salary`` and ``good`` (>= 3 fields, both ints)."""
     f = F.col("fields")
-    df = (lines.withColumn("fields", java_split("line", "\t"))
-          .withColumn("name", field(f, 1))
-          .withColumn("age", strict_int(field(f, 2)))
-          .withColumn("salary", strict_int(field(f, 3))))
-    good = (F.size(f) >= 3) & F.col("age").isNotNull() & F.col("salary").isNotNull()
-    return df.withColumn("good", good)
+    split = lines.withColumn("fields", java_split("line", "\t"))
+    age, salary = strict_int(field(f, 2)), strict_int(field(f, 3))
+    return computed_once(split, {
+        "name": field(f, 1),
+        "age": age,
+        "salary": salary,
+        "good": (F.size(f) >= 3) & age.isNotNull() & salary.isNotNull(),
+    })
 
 
 # ---------------------------------------------------------------- ratings
@@ -154,16 +158,17 @@ RATING_COLUMNS = ["movie", "rate", "timestamp", "uid", "year"]
 def typed_ratings(json_lines: DataFrame, col: str = "data") -> DataFrame:
     """Typed ratings: top-level ``movie``, ``rate`` (ints), ``timeStamp`` read as epoch
     milliseconds, ``uid`` unchanged, and the UTC ``year`` as text; NULL where unparseable."""
-    j = json_fields(col, ["movie", "rate", "timeStamp", "uid"])
+    j = json_lines.withColumn("__j", json_fields(col, ["movie", "rate", "timeStamp", "uid"]))
     millis = strict_long(F.col("__j.timeStamp"))
-    return (json_lines.withColumn("__j", j)
-            .withColumn("movie", strict_int(F.col("__j.movie")))
-            .withColumn("rate", strict_int(F.col("__j.rate")))
-            .withColumn("millis", millis)
-            .withColumn("timestamp", epoch_millis_timestamp("millis"))
-            .withColumn("uid", F.col("__j.uid"))
-            .withColumn("year", epoch_millis_year("millis"))
-            .drop("__j"))
+    typed = computed_once(j, {
+        "movie": strict_int(F.col("__j.movie")),
+        "rate": strict_int(F.col("__j.rate")),
+        "millis": millis,
+        "timestamp": epoch_millis_timestamp(millis),
+        "uid": F.col("__j.uid"),
+        "year": epoch_millis_year(millis),
+    })
+    return typed.drop("__j")
 
 
 # ---------------------------------------------------------------- scores
@@ -172,14 +177,16 @@ def typed_scores(lines: DataFrame) -> DataFrame:
     """Score lines with ``month``, ``student_id``, ``course_id``, ``score`` (int or NULL) and
     ``valid_score`` (ASCII digits from 0 to 100)."""
     f = F.col("fields")
+    split = lines.withColumn("fields", java_split("line", "\t"))
     raw_score = field(f, 3)
     digits = digits_int(raw_score)
-    return (lines.withColumn("fields", java_split("line", "\t"))
-            .withColumn("month", F.regexp_extract("src_file", SCORE_MONTH_PATTERN, 1))
-            .withColumn("student_id", field(f, 1))
-            .withColumn("course_id", field(f, 2))
-            .withColumn("score", strict_int(raw_score))
-            .withColumn("valid_score", F.when(digits.between(0, 100), digits)))
+    return computed_once(split, {
+        "month": F.regexp_extract("src_file", SCORE_MONTH_PATTERN, 1),
+        "student_id": field(f, 1),
+        "course_id": field(f, 2),
+        "score": strict_int(raw_score),
+        "valid_score": F.when(digits.between(0, 100), digits),
+    })
 
 
 # ---------------------------------------------------------------- generic
