@@ -19,6 +19,7 @@ from quarry.operators.parsing import typed_ratings
 from quarry.operators.ranking import top_k
 from quarry.operators.sorting import prefix_sums
 from quarry.operators.upsert import VersionedTable
+from quarry.plans.ratings import RATING_TYPED_CTE
 from quarry.session import new_location
 from quarry.sinks.text import write_single_sorted_file
 from quarry.sources.tables import read_table
@@ -334,3 +335,16 @@ def cells_bulk_load_ratings(spark: SparkSession, data_dir: str, output: str | No
     return spark.read.parquet(out)
 
 
+
+
+CELLS_BULK_LOAD_RATINGS_SQL = RATING_TYPED_CTE + """
+, c AS (
+  SELECT uid AS row_key, 'col1' AS family, CAST(movie AS VARCHAR) AS qualifier, timestamp AS ts,
+         (max(struct_pack(f := src_file, o := byte_offset, v := CAST(rate AS VARCHAR)))).v AS value
+  FROM typed WHERE uid IS NOT NULL AND movie IS NOT NULL AND rate IS NOT NULL AND timestamp IS NOT NULL
+  GROUP BY ALL
+)
+SELECT row_key, family, qualifier, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS v FROM c)
+WHERE v <= 3
+"""

@@ -268,3 +268,43 @@ def grouped_sort_shards(spark: SparkSession, data_dir: str, n: int = 4) -> DataF
     numbered = number_rows(orders, [F.asc("user_id"), F.asc("year_month"), F.desc("total")],
                            groups=["shard"])
     return numbered.select("shard", "position", "user_id", "year_month", "total")
+
+
+ORDER_LOG_TYPED_SQL = ORDER_VALID_CTE + r"""
+SELECT src_file, byte_offset, user_id, order_time, title, unit_price, quantity, product_id,
+       unit_price * quantity AS total, year_month,
+       strftime(order_time, '%Y%m') < regexp_extract(src_file, '(?:^|/)(\d{6})/', 1) AS late
+FROM orders
+"""
+
+ORDER_LOG_QUARANTINE_SQL = ORDER_VALID_CTE + """
+SELECT s.src_file, s.byte_offset, s.line,
+       CASE WHEN len(s.f) <> 6 THEN 'field_count' WHEN t.order_time IS NULL THEN 'bad_time'
+            ELSE 'bad_number' END AS reason
+FROM split s
+LEFT JOIN timed t ON s.src_file = t.src_file AND s.byte_offset = t.byte_offset
+LEFT JOIN orders o ON s.src_file = o.src_file AND s.byte_offset = o.byte_offset
+WHERE o.src_file IS NULL
+"""
+
+ORDER_RECORD_TEXT_SQL = ORDER_VALID_CTE + """
+SELECT src_file, byte_offset,
+       concat_ws(chr(9), user_id, year_month, title,
+                 CAST(CAST(round(price_dec, 2) AS DECIMAL(38, 2)) AS VARCHAR),
+                 CAST(quantity AS VARCHAR), product_id) AS record
+FROM orders
+"""
+
+# String.hashCode in DuckDB over code points, equal to UTF-16 units inside the BMP.
+GROUPED_SORT_SHARDS_SQL = ORDER_VALID_CTE + """
+, h AS (
+  SELECT user_id, year_month, unit_price * quantity AS total,
+         CAST((list_reduce(list_transform(string_split(user_id, ''), lambda c: CAST(unicode(c) AS BIGINT)),
+                          lambda acc, u: (31 * acc + u) & 4294967295, CAST(0 AS BIGINT))
+               & 2147483647) % 4 AS INTEGER) AS shard
+  FROM orders
+)
+SELECT shard, CAST(row_number() OVER (PARTITION BY shard ORDER BY user_id, year_month, total DESC) AS BIGINT)
+       AS position, user_id, year_month, total
+FROM h
+"""

@@ -319,3 +319,57 @@ def approx_query_frequency(spark: SparkSession, data_dir: str, support: float =
     clean = clean_searches(_search(spark, data_dir)).where(F.col("query") != "")
     found = frequent_items(clean, "query", support, k)
     return found.select(F.col("item").alias("query"), F.col("estimate").alias("approx_searches"))
+
+
+# Hadoop's Text hash of column `k` in DuckDB: h = 31*h + signed UTF-8 byte, seed 1, mod 2^32.
+DUCKDB_TEXT_HASH = """list_reduce(
+    list_transform(range(0, length(hex(encode(k))) // 2),
+                   lambda i: CAST(('0x' || substr(hex(encode(k)), 2 * i + 1, 2)) AS BIGINT)),
+    lambda acc, b: (31 * acc + CASE WHEN b >= 128 THEN b - 256 ELSE b END) & 4294967295,
+    CAST(1 AS BIGINT))"""
+
+SEARCHES_PER_USER_JOB_SQL = SEARCH_CLEAN_CTE + """
+, c AS (SELECT user_id AS k, count(*) AS searches FROM clean GROUP BY user_id)
+SELECT k AS user_id, CAST(searches AS BIGINT) AS searches,
+       CAST((""" + DUCKDB_TEXT_HASH + """ & 2147483647) % 5 AS INTEGER) AS shard
+FROM c
+"""
+
+SEARCH_TYPED_CTE = SEARCH_CLEAN_CTE + r"""
+, typed AS (
+  SELECT src_file, byte_offset, user_id, query, url,
+         CASE WHEN regexp_full_match(event_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(event_text, '%Y-%m-%d %H:%M:%S') END AS event_time,
+         CASE WHEN regexp_full_match(rank_text, '[0-9]+') THEN TRY_CAST(rank_text AS INTEGER) END AS result_rank,
+         CASE WHEN regexp_full_match(click_text, '[0-9]+') THEN TRY_CAST(click_text AS INTEGER) END AS click_order,
+         strptime(day, '%Y%m%d')::DATE AS day_date
+  FROM clean
+)
+"""
+
+SEARCH_LOG_TYPED_SQL = SEARCH_TYPED_CTE + """
+SELECT src_file, byte_offset, event_time, user_id, query, result_rank, click_order, url,
+       CAST(event_time AS DATE) < day_date AS late
+FROM typed
+"""
+
+USER_FIRST_LAST_SEARCH_SQL = SEARCH_TYPED_CTE + """
+, k AS (SELECT user_id, struct_pack(t := event_time, f := src_file, o := byte_offset, q := query) AS s
+        FROM typed WHERE event_time IS NOT NULL)
+SELECT user_id, CAST(count(*) AS BIGINT) AS searches, (min(s)).t AS first_time, (min(s)).q AS first_query,
+       (max(s)).t AS last_time, (max(s)).q AS last_query
+FROM k GROUP BY user_id
+"""
+
+# Unicode white space: the ASCII controls, U+0085 and the separator categories.
+FLAT_MAP_QUERY_TERMS_SQL = SEARCH_CLEAN_CTE + r"""
+, t AS (
+  SELECT src_file, byte_offset,
+         list_filter(regexp_split_to_array(query, '[\t\n\x0B\f\r\x{85}\pZ]+'), lambda x: x <> '') AS terms
+  FROM clean
+)
+SELECT src_file, byte_offset, CAST(i AS INTEGER) AS term_index, terms[i] AS term
+FROM (SELECT *, unnest(range(1, len(terms) + 1)) AS i FROM t)
+"""
+
+SPLITTABLE_REWRITE_SQL = "SELECT src_file, byte_offset, line FROM search_log"

@@ -163,3 +163,30 @@ def routed_word_count_spill(spark: SparkSession, data_dir: str, output: str | No
     joined = with_total(counts.join(bounded_broadcast(routes), "word", "left"), extra)
     routed = joined.select("word", "count", F.coalesce("shard", "__spill").cast("int").alias("shard"))
     return _write_routed(spark, routed, out)
+
+
+ROUTED_WORD_COUNT_SPILL_SQL = SPACE_TOKENS_CTE + """
+, c AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)
+SELECT c.word, CAST(c.n AS BIGINT) AS count,
+       CAST(coalesce(r.shard, (SELECT max(shard) + 1 FROM word_routes)) AS INTEGER) AS shard
+FROM c LEFT JOIN word_routes r ON c.word = r.word
+"""
+
+WORD_COUNT_SHARD_BALANCE_SQL = WORD_TOKENS_CTE + """
+, wc AS (
+  SELECT word, count(*) AS count, hex(encode(word)) AS hx FROM tokens GROUP BY word
+), sharded AS (
+  SELECT word, count,
+         (list_reduce(list_transform(range(0, length(hx) // 2),
+                                     lambda i: CAST(('0x' || substr(hx, 2 * i + 1, 2)) AS BIGINT)),
+                      lambda acc, b: (31 * acc + CASE WHEN b >= 128 THEN b - 256 ELSE b END) & 4294967295,
+                      CAST(1 AS BIGINT)) & 2147483647) % 3 AS shard
+  FROM wc
+), spine AS (SELECT unnest(range(0, 3)) AS shard),
+agg AS (SELECT shard, count(*) AS words, sum(count) AS tokens,
+               (min(struct_pack(n := -count, w := word))).w AS top_word, max(count) AS top_count
+        FROM sharded GROUP BY shard)
+SELECT CAST(s.shard AS INTEGER) AS shard, CAST(coalesce(a.words, 0) AS BIGINT) AS words,
+       CAST(coalesce(a.tokens, 0) AS BIGINT) AS tokens, a.top_word, CAST(a.top_count AS BIGINT) AS top_count
+FROM spine s LEFT JOIN agg a ON s.shard = a.shard
+"""
