@@ -246,7 +246,10 @@ def key_range_layout(spark: SparkSession, data_dir: str, splits: tuple[str, ...]
     report rows, distinct row keys and share per range, empty ranges included."""
     out = output or new_location(spark, "key-ranges")
     puts = _puts(spark, data_dir).withColumn("range_id", key_range_id(F.col("row_key"), splits))
-    puts.repartition("range_id").write.mode("errorifexists").partitionBy("range_id").parquet(out)
+    # Range-partitioning on (range, key, seq) lets a hot range be written by many tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    puts.repartitionByRange(n, "range_id", "row_key", "seq") \
+        .write.mode("errorifexists").partitionBy("range_id").parquet(out)
     laid = spark.read.schema(puts.schema).parquet(out)
     per_range = laid.groupBy("range_id").agg(
         F.count(F.lit(1)).alias("puts"), F.count_distinct("row_key").alias("row_keys"))
