@@ -115,7 +115,3 @@ def code_points(text: Column | str) -> Column:
     """Length of ``text`` in Unicode code points."""
     return F.char_length(_col(text))
 
-
-def dir_value(path: Column | str, pattern: str) -> Column:
-    """First capture group of ``pattern`` in a file path (e.g. a date directory)."""
-    return F.regexp_extract(_col(path), pattern, 1)

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import share_of_total
-from quarry.operators.cells import (CELL_COLUMNS, accepted_puts, bulk_load_cells, compact,
-                                    get_versions, key_range_id, latest_values, max_cap,
-                                    rejected_puts,
-                                    retain_versions, version_winners)
+from quarry.operators.cells import (CELL_COLUMNS, accepted_puts, compact, get_versions,
+                                    key_range_id, latest_values, max_cap, rejected_puts,
+                                    retain_versions)
 from quarry.operators.lookup import bounded_broadcast
 from quarry.operators.parsing import typed_ratings
 from quarry.operators.ranking import top_k

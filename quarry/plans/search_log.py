@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import text_shard
 from quarry.functions.text import code_points, field, unicode_terms
 from quarry.functions.time import search_time
+from quarry.operators.aggregates import merge_partial_aggregates as merge_partial_aggregates_op
 from quarry.operators.aggregates import share_of_total
 from quarry.operators.cleaning import count_malformed, observed_clean
 from quarry.operators.parsing import clean_searches, search_fields, typed_searches
 from quarry.operators.ranking import top_k, top_n_per_group
 from quarry.operators.sketches import frequent_items
 from quarry.session import new_location
+from quarry.sinks.tables import rewrite_splittable
 from quarry.sinks.text import read_lines_back, read_sharded_lines, write_lines, write_sharded_lines
 from quarry.sources.tables import read_lines
 
@@ -171,9 +173,11 @@ def merge_partial_aggregates(spark: SparkSession, data_dir: str, output: str | N
 
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Merge ``(user_id, n, chars)`` partial summaries into per-user totals and the average."""
-    merged = partials.groupBy("user_id").agg(
-        F.sum("n").cast("bigint").alias("searches"), F.sum("chars").cast("bigint").alias("query_chars"))
-    return merged.withColumn("avg_query_chars", F.col("query_chars") / F.col("searches"))
+    named = partials.select("user_id", F.col("n").alias("searches"), F.col("chars").alias("query_chars"))
+    merged = merge_partial_aggregates_op(named, ["user_id"], ["searches", "query_chars"],
+                                         ratio=("avg_query_chars", "query_chars", "searches"))
+    return merged.select("user_id", F.col("searches").cast("bigint"), F.col("query_chars").cast("bigint"),
+                         "avg_query_chars")
 
 
 MERGE_PARTIAL_AGGREGATES_SQL = SEARCH_CLEAN_CTE + """
@@ -308,7 +312,7 @@ def splittable_rewrite(spark: SparkSession, data_dir: str, output: str | None =
                        codec: str = "zstd") -> DataFrame:
     """Rewrite the raw log as compressed Parquet, which stays splittable by row group, read back."""
     out = output or new_location(spark, "search-rewrite")
-    _search(spark, data_dir).write.mode("overwrite").option("compression", codec).parquet(out)
+    rewrite_splittable(_search(spark, data_dir), out, codec)
     return spark.read.parquet(out)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources.tables import LINE_SCHEMA
 
@@ -26,7 +27,7 @@ def read_line_stream(spark: SparkSession, source: str, schema: str = LINE_SCHEMA
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                until_done: bool = True, output_mode: str = "append") -> None:
+                until_done: bool = True, output_mode: str = "append") -> StreamingQuery | None:
     """Feed every micro-batch of ``stream`` to ``handler(batch, batch_id)``.
 
     With ``until_done`` the query processes what has landed and stops (``availableNow``);
@@ -36,5 +37,5 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
         .foreachBatch(handler)
     if until_done:
         writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
+        return None
+    return writer.start()

@@ -49,3 +49,38 @@ def test_scan_delimited(spark):
     assert dropped.count() == 1
     with pytest.raises(PySparkException):
         scan_delimited(bad, [("name", "string"), ("age", "int"), ("salary", "int")]).collect()
+
+
+def test_scan_text_lines_strips_crlf(spark, tmp_path):
+    from quarry.sources.text import scan_text_files, scan_text_lines
+    folder = tmp_path / "txt"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"one\r\ntwo\r\n\r\nthree")
+    (folder / "b.txt").write_bytes("x\ty\nz\r\n".encode("utf-8"))
+    assert sorted(r.line for r in scan_text_lines(spark, str(folder)).collect()) == \
+        ["", "one", "three", "two", "x\ty", "z"]
+    files = {r.src_file.rsplit("/", 1)[-1] for r in scan_text_files(spark, str(folder)).collect()}
+    assert files == {"a.txt", "b.txt"}
+
+
+def test_cell_put_and_bulk_load(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from quarry.operators.cells import bulk_load_cells, cells_put
+    t = dt.datetime(2014, 9, 1)
+    specs = spark.createDataFrame([("col1", 2)], "family string, max_versions int")
+    schema = "row_key string, family string, qualifier string, ts timestamp_ntz, seq bigint, value string"
+    cells = spark.createDataFrame([("r", "col1", "oid", t, 1, "a")], schema)
+    puts = spark.createDataFrame([("r", "col1", "oid", t + dt.timedelta(1), 2, "b"),
+                                  ("r", "col1", "oid", t + dt.timedelta(2), 3, "c"),
+                                  ("r", "colX", "oid", t, 4, "x")], schema)
+    got = sorted((r.value, r.version) for r in cells_put(cells, puts, specs).collect())
+    assert got == [("b", 2), ("c", 1)]
+    wide = spark.createDataFrame([("k1", t, "o1", None), ("k2", t, "o2", "p2")],
+                                 "key string, ts timestamp_ntz, oid string, proid string")
+    loaded = bulk_load_cells(wide, "key", {"oid": ("col1", "oid"), "proid": ("col2", "proid")}, "ts",
+                             F.lit(1).cast("bigint"))
+    assert sorted((r.row_key, r.qualifier, r.value) for r in loaded.collect()) == [
+        ("k1", "oid", "o1"), ("k2", "oid", "o2"), ("k2", "proid", "p2")]
