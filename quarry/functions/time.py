@@ -89,6 +89,15 @@ def epoch_millis_timestamp(millis: Column | str) -> Column:
     return F.timestamp_millis(_col(millis))
 
 
+def epoch_to_timestamp(value: Column | str, unit: str = "ms") -> Column:
+    """An epoch number as a ``timestamp``: milliseconds (``'ms'``, the default) or seconds."""
+    if unit == "ms":
+        return F.timestamp_millis(_col(value))
+    if unit == "s":
+        return F.timestamp_seconds(_col(value))
+    raise ValueError(f"unknown epoch unit {unit!r}")
+
+
 def epoch_millis_utc_wall(millis: Column | str) -> Column:
     """Milliseconds since 1970-01-01 UTC as the UTC wall clock, a ``timestamp_ntz``."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -13,6 +13,8 @@ from quarry.operators.aggregates import share_of_total
 from quarry.operators.cells import (CELL_COLUMNS, accepted_puts, compact, get_versions,
                                     key_range_id, latest_values, max_cap, rejected_puts,
                                     retain_versions)
+from quarry.operators.layout import key_range_layout as key_range_layout_op
+from quarry.operators.layout import range_load
 from quarry.operators.lookup import bounded_broadcast
 from quarry.operators.parsing import typed_ratings
 from quarry.operators.ranking import top_k
@@ -244,20 +246,13 @@ def key_range_layout(spark: SparkSession, data_dir: str, splits: tuple[str, ...]
     """Lay the puts out by pre-split row-key ranges (one output directory per range) and
     report rows, distinct row keys and share per range, empty ranges included."""
     out = output or new_location(spark, "key-ranges")
-    puts = _puts(spark, data_dir).withColumn("range_id", key_range_id(F.col("row_key"), splits))
+    puts = key_range_layout_op(_puts(spark, data_dir), "row_key", splits)
     # Range-partitioning on (range, key, seq) lets a hot range be written by many tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     puts.repartitionByRange(n, "range_id", "row_key", "seq") \
         .write.mode("errorifexists").partitionBy("range_id").parquet(out)
     laid = spark.read.schema(puts.schema).parquet(out)
-    per_range = laid.groupBy("range_id").agg(
-        F.count(F.lit(1)).alias("puts"), F.count_distinct("row_key").alias("row_keys"))
-    spine = spark.range(len(splits) + 1).select(F.col("id").cast("int").alias("range_id"))
-    filled = spine.join(per_range, "range_id", "left").select(
-        "range_id", F.coalesce("puts", F.lit(0)).cast("bigint").alias("puts"),
-        F.coalesce("row_keys", F.lit(0)).cast("bigint").alias("row_keys"))
-    total = laid.agg(F.count(F.lit(1)).alias("puts"))
-    return share_of_total(filled, "puts", total=total)
+    return range_load(laid.drop("range_id"), "row_key", splits)
 
 
 KEY_RANGE_LAYOUT_SQL = """

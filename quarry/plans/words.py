@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import text_shard
-from quarry.operators.aggregates import tokenize, with_total, word_count
-from quarry.operators.lookup import bounded_broadcast
+from quarry.operators.aggregates import tokenize, word_count
+from quarry.operators.layout import routed_word_count
 from quarry.operators.ranking import top_k
 from quarry.session import new_location
 from quarry.sinks.text import read_sharded_lines, write_sharded_lines
@@ -127,16 +127,9 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("approx_words"))
 
 
-def _routed(spark: SparkSession, data_dir: str, unrouted_shard: int | None) -> DataFrame:
-    counts = word_count(_words(spark, data_dir), " ")
-    routes = bounded_broadcast(read_table(spark, data_dir, "word_routes"))
-    joined = counts.join(routes, "word", "left")
-    if unrouted_shard is None:
-        shard = F.coalesce(F.col("shard"), F.raise_error(
-            F.concat(F.lit("word without a route: "), F.col("word"))).cast("int"))
-    else:
-        shard = F.coalesce(F.col("shard"), F.lit(unrouted_shard))
-    return joined.select("word", "count", shard.cast("int").alias("shard"))
+def _routed(spark: SparkSession, data_dir: str, unrouted: str) -> DataFrame:
+    return routed_word_count(_words(spark, data_dir), read_table(spark, data_dir, "word_routes"),
+                             " ", unrouted)
 
 
 def _write_routed(spark: SparkSession, routed: DataFrame, out: str) -> DataFrame:
@@ -151,17 +144,13 @@ def routed_word_count_job(spark: SparkSession, data_dir: str, output: str | None
     A token without a route fails the job before any output is committed.
     """
     out = output or new_location(spark, "routed-word-count")
-    return _write_routed(spark, _routed(spark, data_dir, None), out)
+    return _write_routed(spark, _routed(spark, data_dir, "fail"), out)
 
 
 def routed_word_count_spill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Routed word count where unrouted words go to one extra shard (largest route + 1)."""
     out = output or new_location(spark, "routed-word-spill")
-    routes = read_table(spark, data_dir, "word_routes")
-    extra = routes.agg((F.max("shard") + 1).alias("__spill"))
-    counts = word_count(_words(spark, data_dir), " ")
-    joined = with_total(counts.join(bounded_broadcast(routes), "word", "left"), extra)
-    routed = joined.select("word", "count", F.coalesce("shard", "__spill").cast("int").alias("shard"))
+    routed = _routed(spark, data_dir, "spill")
     return _write_routed(spark, routed, out)
 
 
