@@ -111,7 +111,11 @@ def typed_orders(lines: DataFrame, on_bad_number: str = "drop") -> DataFrame:
     ``on_bad_number='fail'`` makes the job raise on a line with a valid time but a bad price or
     quantity (a bad time alone still drops the line), as the strict batch job requires.
     """
-    df = order_fields(lines)
+    return valid_orders(order_fields(lines), on_bad_number)
+
+
+def valid_orders(df: DataFrame, on_bad_number: str = "drop") -> DataFrame:
+    """:func:`typed_orders` over lines already parsed by :func:`order_fields`."""
     if on_bad_number == "fail":
         fail = F.raise_error(F.concat(
             F.lit("unparseable price or quantity in "), F.col("src_file"), F.lit(" at offset "),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.formatting import two_decimals
 from quarry.functions.hashing import string_shard
 from quarry.functions.time import month_label
-from quarry.operators.parsing import ORDER_COLUMNS, order_fields, typed_orders
+from quarry.operators.parsing import ORDER_COLUMNS, order_fields, typed_orders, valid_orders
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.sorting import number_rows
 from quarry.session import new_location
@@ -72,8 +72,12 @@ def monthly_top_orders(lines: DataFrame, n: int = 2, on_bad_number: str = "drop"
     ``row_number() <= n`` is planned as a partial ``WindowGroupLimit`` before the shuffle, so a
     hot user keeps only ``n`` rows per month and map task before anything moves.
     """
-    orders = typed_orders(lines, on_bad_number=on_bad_number).select("user_id", "year_month", "total")
-    best = top_n_per_group(orders, ["user_id", "year_month"], [F.desc("total")], n)
+    return _top_of(typed_orders(lines, on_bad_number=on_bad_number), n)
+
+
+def _top_of(orders: DataFrame, n: int = 2) -> DataFrame:
+    best = top_n_per_group(orders.select("user_id", "year_month", "total"),
+                           ["user_id", "year_month"], [F.desc("total")], n)
     return best.select("user_id", "year_month", "total", F.col("rank").cast("int"))
 
 
@@ -116,26 +120,35 @@ def monthly_top_orders_quarantine(spark: SparkSession, data_dir: str, output: st
     """Like :func:`monthly_top_orders_job`, but lines with a valid time and a bad price or
     quantity go to ``quarantine`` (file, offset, line) instead of failing the job."""
     out = output or new_location(spark, "monthly-top-orders-q")
-    lines = _orders(spark, data_dir)
-    parsed = order_fields(lines)
-    parsed.where(F.col("reason") == "bad_number").select("src_file", "byte_offset", "line") \
-        .write.mode("errorifexists").parquet(f"{out}/quarantine")
-    _top_orders_text(monthly_top_orders(lines)).write.mode("errorifexists").text(f"{out}/top")
+    # Both outputs come from one parse of the lines, kept for the two writes only.
+    parsed = order_fields(_orders(spark, data_dir)).persist()
+    try:
+        parsed.where(F.col("reason") == "bad_number").select("src_file", "byte_offset", "line") \
+            .write.mode("errorifexists").parquet(f"{out}/quarantine")
+        _top_orders_text(_top_of(valid_orders(parsed))).write.mode("errorifexists").text(f"{out}/top")
+    finally:
+        parsed.unpersist()
     return _read_top_orders(spark, f"{out}/top")
 
 
 def order_log_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cleaned-layer order table plus a quarantine table of rejected lines with a reason."""
     out = output or new_location(spark, "orders-typed")
-    lines = _orders(spark, data_dir)
-    typed_orders(lines).select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(f"{out}/orders")
-    _quarantine(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    parsed = order_fields(_orders(spark, data_dir)).persist()
+    try:
+        valid_orders(parsed).select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(f"{out}/orders")
+        _rejected(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/orders")
 
 
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select("src_file", "byte_offset", "line", "reason")
+
+
 def _quarantine(lines: DataFrame) -> DataFrame:
-    return order_fields(lines).where(F.col("reason").isNotNull()).select(
-        "src_file", "byte_offset", "line", "reason")
+    return _rejected(order_fields(lines))
 
 
 def order_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,11 +67,14 @@ def salary_secondary_sort_job(spark: SparkSession, data_dir: str, output: str |
 def salary_sort_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Like :func:`salary_secondary_sort_job`, with bad lines set aside (file, offset, line)."""
     out = output or new_location(spark, "salary-sort-q")
-    rows = _payroll(spark, data_dir)
-    rows.where(~F.col("good")).select("src_file", "byte_offset", "line") \
-        .write.mode("errorifexists").parquet(f"{out}/quarantine")
-    distinct = secondary_sort_distinct(rows.where("good"), ["salary", "age"], "name", salary_order())
-    _salary_text(distinct).write.mode("errorifexists").text(f"{out}/sorted")
+    rows = _payroll(spark, data_dir).persist()
+    try:
+        rows.where(~F.col("good")).select("src_file", "byte_offset", "line") \
+            .write.mode("errorifexists").parquet(f"{out}/quarantine")
+        distinct = secondary_sort_distinct(rows.where("good"), ["salary", "age"], "name", salary_order())
+        _salary_text(distinct).write.mode("errorifexists").text(f"{out}/sorted")
+    finally:
+        rows.unpersist()
     return _read_salary_text(spark, f"{out}/sorted")
 
 
