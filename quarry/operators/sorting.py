@@ -99,6 +99,7 @@ def prefix_sums(df: DataFrame, order: str, value: str, out_col: str = "cum_befor
     totals = laid.groupBy(pid).agg(F.sum(value).alias("__t"))
     before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__off", F.coalesce(F.sum("__t").over(before), F.lit(0)))
+    # One row per partition.
     joined = local.join(F.broadcast(offsets.select(pid, "__off")), pid)
     return joined.withColumn(out_col, (F.col("__off") + F.col("__local")).cast("bigint")) \
         .drop(pid, "__local", "__off")

@@ -294,6 +294,7 @@ def region_split_planning(spark: SparkSession, data_dir: str, parts: int = 16,
             F.sum("n").alias("puts"), F.count(F.lit(1)).alias("row_keys"),
             F.min("cum_before").alias("base"), F.min("row_key").alias("start"))
         oversized = summary.where((F.col("puts") > limit) & (F.col("row_keys") >= 2))
+        # At most ``parts`` regions can hold more than ``limit`` puts, so this side is tiny.
         cand = regions.join(F.broadcast(oversized), "region").where(F.col("row_key") > F.col("start"))
         dist = F.abs(2 * (F.col("cum_before") - F.col("base")) - F.col("puts"))
         new_keys = [r["k"] for r in cand.groupBy("region").agg(
@@ -307,6 +308,7 @@ def region_split_planning(spark: SparkSession, data_dir: str, parts: int = 16,
     bounds = spark.createDataFrame(
         [(i, starts[i + 1] if i + 1 < len(starts) else None) for i in range(len(starts))],
         "region int, end_key string")
+    # One row per region; the region list is already on the driver.
     return final.join(F.broadcast(bounds), "region").select("start_key", "end_key", "puts", "row_keys")
 
 
