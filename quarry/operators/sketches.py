@@ -45,7 +45,10 @@ def misra_gries_partitions(df: DataFrame, col: str, k: int) -> DataFrame:
         counts = list(counters.values()) + [seen]
         yield pd.DataFrame({"item": pd.Series(items, dtype=object),
                             "count": pd.Series(counts, dtype="int64")})
-    return df.select(F.col(col)).mapInPandas(summarize, "item string, count bigint")
+    # One summary per task, not per input split: narrowing to about twice the cluster's
+    # parallelism (no shuffle) keeps the merged summaries at ~k rows per core.
+    tasks = 2 * df.sparkSession.sparkContext.defaultParallelism
+    return df.select(F.col(col)).coalesce(tasks).mapInPandas(summarize, "item string, count bigint")
 
 
 def frequent_items(df: DataFrame, col: str, support: float, k: int = 10000) -> DataFrame:
