@@ -109,7 +109,9 @@ def typed_orders(lines: DataFrame, on_bad_number: str = "drop") -> DataFrame:
     """Valid orders with ``total``, exact ``amount``, ``year_month`` and ``late``.
 
     ``on_bad_number='fail'`` makes the job raise on a line with a valid time but a bad price or
-    quantity (a bad time alone still drops the line), as the strict batch job requires.
+    quantity (a bad time alone still drops the line), as the strict batch job requires;
+    ``'keep'`` keeps every line with its ``reason`` (the derived columns are then only
+    meaningful where ``reason`` is NULL).
     """
     return valid_orders(order_fields(lines), on_bad_number)
 
@@ -123,7 +125,7 @@ def valid_orders(df: DataFrame, on_bad_number: str = "drop") -> DataFrame:
         # The raise sits in the filter itself, so every such line reaches it.
         df = df.where(F.when(F.col("reason") == "bad_number", fail.cast("boolean"))
                       .otherwise(F.col("reason").isNull()))
-    else:
+    elif on_bad_number == "drop":
         df = df.where(F.col("reason").isNull())
     file_month = F.regexp_extract("src_file", FILE_MONTH_PATTERN, 1)
     return (df

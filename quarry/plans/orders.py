@@ -120,27 +120,38 @@ def monthly_top_orders_quarantine(spark: SparkSession, data_dir: str, output: st
     """Like :func:`monthly_top_orders_job`, but lines with a valid time and a bad price or
     quantity go to ``quarantine`` (file, offset, line) instead of failing the job."""
     out = output or new_location(spark, "monthly-top-orders-q")
-    # Both outputs come from one parse of the lines, kept for the two writes only.
-    parsed = order_fields(_orders(spark, data_dir)).persist()
+    # Both outputs come from one parse.  Only the columns they need are kept, and the raw
+    # line only for the rows that are set aside.
+    parsed = order_fields(_orders(spark, data_dir))
+    bad = F.col("reason") == "bad_number"
+    kept = parsed.select("src_file", "byte_offset", F.when(bad, F.col("line")).alias("line"),
+                         "reason", "user_id", "order_time", "unit_price", "quantity", "price_dec").persist()
     try:
-        parsed.where(F.col("reason") == "bad_number").select("src_file", "byte_offset", "line") \
+        kept.where(bad).select("src_file", "byte_offset", "line") \
             .write.mode("errorifexists").parquet(f"{out}/quarantine")
-        _top_orders_text(_top_of(valid_orders(parsed))).write.mode("errorifexists").text(f"{out}/top")
+        _top_orders_text(_top_of(valid_orders(kept))).write.mode("errorifexists").text(f"{out}/top")
     finally:
-        parsed.unpersist()
+        kept.unpersist()
     return _read_top_orders(spark, f"{out}/top")
 
 
 def order_log_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cleaned-layer order table plus a quarantine table of rejected lines with a reason."""
+    """Cleaned-layer order table plus a quarantine table of rejected lines with a reason.
+
+    One scan, one parse and one write: valid and rejected rows go to ``kind=orders`` and
+    ``kind=quarantine`` under the output folder, each folder readable as its own table.
+    """
     out = output or new_location(spark, "orders-typed")
-    parsed = order_fields(_orders(spark, data_dir)).persist()
-    try:
-        valid_orders(parsed).select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(f"{out}/orders")
-        _rejected(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out}/orders")
+    parsed = order_fields(_orders(spark, data_dir))
+    valid = F.col("reason").isNull()
+    typed = valid_orders(parsed, on_bad_number="keep")
+    both = typed.select(
+        F.when(valid, F.lit("orders")).otherwise(F.lit("quarantine")).alias("kind"),
+        *[F.when(valid, F.col(c)).alias(c) if c not in ("src_file", "byte_offset") else F.col(c)
+          for c in ORDER_COLUMNS],
+        F.when(~valid, F.col("line")).alias("line"), "reason")
+    both.write.mode("errorifexists").partitionBy("kind").parquet(out)
+    return spark.read.parquet(f"{out}/kind=orders").select(*ORDER_COLUMNS)
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:

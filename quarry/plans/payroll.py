@@ -67,7 +67,10 @@ def salary_secondary_sort_job(spark: SparkSession, data_dir: str, output: str |
 def salary_sort_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Like :func:`salary_secondary_sort_job`, with bad lines set aside (file, offset, line)."""
     out = output or new_location(spark, "salary-sort-q")
-    rows = _payroll(spark, data_dir).persist()
+    parsed = _payroll(spark, data_dir)
+    # One parse for both outputs; the raw line is kept only for the rows set aside.
+    rows = parsed.select("src_file", "byte_offset", F.when(~F.col("good"), F.col("line")).alias("line"),
+                         "name", "age", "salary", "good").persist()
     try:
         rows.where(~F.col("good")).select("src_file", "byte_offset", "line") \
             .write.mode("errorifexists").parquet(f"{out}/quarantine")

@@ -187,6 +187,9 @@ def test_order_typed_quarantine_and_late(spark, tmp_path):
              "u1\t2014-12-01T10:00:00.000\tt\t1\t1\tp", _order_line("u1", "2014-12-03", "1", "two")]
     data = _dataset(spark, tmp_path, order_log=lines_df(spark, lines, "orders/201412/o.csv"))
     typed = orders.order_log_typed(spark, data, output=str(tmp_path / "t"))
+    quarantined = spark.read.parquet(str(tmp_path / "t" / "kind=quarantine"))
+    assert sorted(r.reason for r in quarantined.collect()) == ["bad_number", "bad_number", "bad_time", "field_count"]
+    assert quarantined.where("line IS NULL").count() == 0
     got = _rows(typed, "user_id", "order_time", "late", "year_month")
     assert got == [("u1", dt.datetime(2014, 11, 30, 10), True, "201411"),
                    ("u1", dt.datetime(2014, 12, 2), False, "201412")]
