@@ -138,3 +138,20 @@ def test_cleaning_is_map_only_and_top_n_trims_before_shuffle(spark):
     ranked = top_n_per_group(spark.range(100).select((F.col("id") % 3).alias("g"), "id"), ["g"], [F.desc("id")], 2)
     plan = ranked._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_sharded_output_sorted_across_part_files(spark, tmp_path):
+    import glob
+
+    from quarry.sinks.text import write_sharded_lines
+    rnd = random.Random(4)
+    words = [f"w{rnd.randint(0, 99999):05d}" for _ in range(5000)]
+    df = spark.createDataFrame([(w, 0 if i % 10 else 1) for i, w in enumerate(words)], "word string, shard int")
+    out = str(tmp_path / "sharded")
+    write_sharded_lines(df, out, "shard", [F.col("word")], F.col("word"), partitions=8)
+    parts = sorted(glob.glob(f"{out}/shard=0/part-*"))
+    assert len(parts) > 1
+    lines = []
+    for p in parts:
+        lines += open(p, encoding="utf-8").read().splitlines()
+    assert lines == sorted(lines) and len(lines) == sum(1 for i in range(5000) if i % 10)
