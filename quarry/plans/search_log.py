@@ -377,3 +377,20 @@ FROM (SELECT *, unnest(range(1, len(terms) + 1)) AS i FROM t)
 """
 
 SPLITTABLE_REWRITE_SQL = "SELECT src_file, byte_offset, line FROM search_log"
+
+
+def search_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean timed searches per hour of day over all log days, with distinct users and the
+    share of all timed searches, for sizing by time of day."""
+    typed = typed_searches(_search(spark, data_dir)).where(F.col("event_time").isNotNull())
+    per_hour = typed.groupBy(F.hour("event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users"))
+    return share_of_total(per_hour, "searches").select(F.col("hour").cast("int"), "searches", "users", "share")
+
+
+SEARCH_HOURLY_LOAD_SQL = SEARCH_TYPED_CTE + """
+, h AS (SELECT CAST(hour(event_time) AS INTEGER) AS hour, count(*) AS searches, count(DISTINCT user_id) AS users
+        FROM typed WHERE event_time IS NOT NULL GROUP BY 1)
+SELECT hour, CAST(searches AS BIGINT) AS searches, CAST(users AS BIGINT) AS users,
+       searches / sum(searches) OVER () AS share FROM h
+"""
