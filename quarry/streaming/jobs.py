@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregates import tokenize
 from quarry.operators.cells import CELL_COLUMNS, accepted_puts, rejected_puts
 from quarry.operators.cleaning import malformed_flag
-from quarry.operators.parsing import (RATING_COLUMNS, clean_searches, order_fields, typed_orders,
-                                      typed_ratings, typed_scores)
+from quarry.operators.parsing import (RATING_COLUMNS, clean_searches, order_fields, typed_ratings,
+                                      typed_scores, valid_orders)
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.upsert import VersionedTable
 from quarry.sinks.tables import insert_dynamic_partitions
@@ -101,10 +101,13 @@ def stream_monthly_top_orders(spark: SparkSession, source: str, output: str, che
                                ["user_id", "year_month"], [F.desc("total")], n)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = order_fields(batch)
-        parsed.where(F.col("reason").isNotNull()).select("src_file", "byte_offset", "line", "reason") \
-            .write.mode("overwrite").parquet(_batch_dir(f"{output}/quarantine", batch_id))
-        store.merge(top(typed_orders(batch)), top, batch_id=str(batch_id))
+        parsed = order_fields(batch).persist()
+        try:
+            parsed.where(F.col("reason").isNotNull()).select("src_file", "byte_offset", "line", "reason") \
+                .write.mode("overwrite").parquet(_batch_dir(f"{output}/quarantine", batch_id))
+            store.merge(top(valid_orders(parsed)), top, batch_id=str(batch_id))
+        finally:
+            parsed.unpersist()
     run_batches(read_line_stream(spark, source, files_per_batch=files_per_batch), handle, checkpoint)
 
 
