@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.lookup import bounded_broadcast
 from quarry.operators.sorting import number_rows
 from quarry.session import new_location
 from quarry.sources.tables import LINE_TABLES, read_lines
@@ -32,7 +33,9 @@ def land_raw_files(spark: SparkSession, data_dir: str, raw_layer: str,
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
-    new_rows = rows.join(landed, ["dataset", "src_file"], "left_anti")
+    # The landed list has one row per file; broadcasting it (while provably small) keeps a
+    # source file that holds a large share of the rows from landing in one join task.
+    new_rows = rows.join(bounded_broadcast(landed, max_rows=1_000_000), ["dataset", "src_file"], "left_anti")
     new_files = new_rows.select("dataset", "src_file").distinct().count()
     if new_files:
         new_rows.select("src_file", "byte_offset", "line", "dataset") \
