@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import HIVE_NULL
 
+# Typed delimited tables quote values that hold the separator or a quote, so every value reads
+# back unchanged; NULL is stored as \N.
 CSV_OPTIONS = {
     "sep": ",",
-    "quote": "",
-    "escape": "\\",
+    "quote": '"',
+    "escape": '"',
     "nullValue": HIVE_NULL,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSS]",

@@ -84,3 +84,12 @@ def test_cell_put_and_bulk_load(spark):
                              F.lit(1).cast("bigint"))
     assert sorted((r.row_key, r.qualifier, r.value) for r in loaded.collect()) == [
         ("k1", "oid", "o1"), ("k2", "oid", "o2"), ("k2", "proid", "p2")]
+
+
+def test_delimited_table_round_trip(spark, tmp_path):
+    from quarry.sinks.tables import create_delimited_table, insert_overwrite
+    create_delimited_table(spark, "typed_round_trip", "movie int, uid string", str(tmp_path / "t"))
+    rows = [(1, " 7"), (2, 'a,"b"'), (3, ""), (None, None), (5, "\\")]
+    insert_overwrite("typed_round_trip", spark.createDataFrame(rows, "movie int, uid string"))
+    got = sorted((tuple(r) for r in spark.table("typed_round_trip").collect()), key=repr)
+    assert got == sorted(rows, key=repr)
