@@ -127,12 +127,6 @@ def _export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_values(accepted, {"oid": ("col1", "oid"), "proid": ("col2", "proid")})
 
 
-def _read_export(spark: SparkSession, path: str) -> DataFrame:
-    parts = F.split("value", "\t", 3)
-    return spark.read.option("lineSep", "\n").schema("value string").text(path).select(
-        parts[0].alias("row_key"), parts[1].alias("oid"), parts[2].alias("proid"))
-
-
 def cell_table_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Newest ``col1:oid`` and ``col2:proid`` per row key as one distinct, sorted text file of
     ``row_key<TAB>oid<TAB>proid``.  A row key lacking either column fails the job."""
@@ -142,7 +136,8 @@ def cell_table_export_job(spark: SparkSession, data_dir: str, output: str | None
     line = F.when(F.col("oid").isNull() | F.col("proid").isNull(), missing.cast("string")) \
         .otherwise(F.concat_ws("\t", "row_key", "oid", "proid"))
     write_single_sorted_file(rows.select(line.alias("line")), out)
-    return _read_export(spark, out)
+    # Values may hold tabs, so the result is the exported rows themselves, not a re-split file.
+    return rows.select("row_key", "oid", "proid").distinct()
 
 
 def cell_table_export_skip_missing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -154,7 +149,7 @@ def cell_table_export_skip_missing(spark: SparkSession, data_dir: str, output: s
                    rows.agg(F.count_if(~complete).alias("n")))
     lines = rows.where(complete).select(F.concat_ws("\t", "row_key", "oid", "proid").alias("line"))
     write_single_sorted_file(lines, f"{out}/export")
-    return _read_export(spark, f"{out}/export")
+    return rows.where(complete).select("row_key", "oid", "proid").distinct()
 
 
 CELL_TABLE_EXPORT_SKIP_MISSING_SQL = """

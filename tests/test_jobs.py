@@ -358,6 +358,9 @@ def test_cells_sample(spark, tmp_path):
     out = str(tmp_path / "s")
     exported = [tuple(r) for r in cells.cell_table_export_skip_missing(spark, data, output=out).collect()]
     assert exported == [("rk001", "order071704", "pid00ac")]
+    files = glob.glob(f"{out}/export/part-*")
+    assert len(files) == 1 and open(files[0], encoding="utf-8").read() == "rk001\torder071704\tpid00ac\n"
+    assert spark.read.json(f"{out}/_skipped").first().value == 1
     rejected = [tuple(r) for r in cells.cell_put_rejections(spark, data).collect()]
     assert rejected == [("col3", 1, 1, 7, 7)]
     merged = _rows(cells.cells_incremental_merge(spark, data, location=str(tmp_path / "m"), days_per_commit=1),
