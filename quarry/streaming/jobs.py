@@ -3,7 +3,8 @@
 Every job reads files as they land under a source folder, keeps its progress in a checkpoint
 folder and writes its result so that a stop and restart neither loses nor doubles rows:
 append-only outputs are written per micro-batch id (a replay overwrites its own batch), and
-keyed state is merged into a versioned table whose commit log records applied batch ids.
+keyed state is merged into a hash-bucketed table, rewriting only the buckets a batch touches,
+whose log records applied batch ids.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from quarry.operators.cleaning import malformed_flag
 from quarry.operators.parsing import (RATING_COLUMNS, clean_searches, order_fields, typed_ratings,
                                       typed_scores, valid_orders)
 from quarry.operators.ranking import top_n_per_group
-from quarry.operators.upsert import VersionedTable
+from quarry.operators.upsert import BucketedTable
 from quarry.sinks.tables import insert_dynamic_partitions
 from quarry.sources.tables import CELL_PUT_SCHEMA, JSON_LINE_SCHEMA
 from quarry.sources.warehouse import external_text_table
@@ -49,7 +50,7 @@ def stream_clean_search_log(spark: SparkSession, source: str, output: str, check
 
 def _upsert_counts(spark: SparkSession, counts: DataFrame, key: str, output: str,
                    checkpoint: str) -> None:
-    store = VersionedTable(spark, output, key=[key])
+    store = BucketedTable(spark, output, key=[key])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Update mode delivers each changed key's new running count from the state store,
@@ -80,7 +81,7 @@ def stream_word_count(spark: SparkSession, source: str, output: str, checkpoint:
 
 def read_counts(spark: SparkSession, output: str, key: str, name: str) -> DataFrame:
     """The current counts table written by a counting stream."""
-    stored = VersionedTable(spark, output, key=[key]).read()
+    stored = BucketedTable(spark, output, key=[key]).read()
     return stored.select(key, F.col("count").cast("bigint").alias(name))
 
 
@@ -94,7 +95,7 @@ def stream_monthly_top_orders(spark: SparkSession, source: str, output: str, che
     of a union is the top of the tops), so late lines update their own month.  Invalid lines
     are quarantined per batch.
     """
-    store = VersionedTable(spark, f"{output}/top", key=["user_id", "year_month", "rank"])
+    store = BucketedTable(spark, f"{output}/top", key=["user_id", "year_month"])
 
     def top(df: DataFrame) -> DataFrame:
         return top_n_per_group(df.select("user_id", "year_month", "total"),
@@ -112,7 +113,7 @@ def stream_monthly_top_orders(spark: SparkSession, source: str, output: str, che
 
 
 def read_monthly_top(spark: SparkSession, output: str) -> DataFrame:
-    stored = VersionedTable(spark, f"{output}/top", key=[]).read()
+    stored = BucketedTable(spark, f"{output}/top", key=["user_id", "year_month"]).read()
     return stored.select("user_id", "year_month", "total", F.col("rank").cast("int"))
 
 
@@ -134,7 +135,7 @@ def stream_cell_upsert(spark: SparkSession, source: str, specs: DataFrame, outpu
     The stored table keeps ``(ts, seq, value)`` per column and merges by the greater pair, so
     a late put with an older ``ts`` never replaces a newer value, in any arrival order.
     """
-    store = VersionedTable(spark, f"{output}/wide", key=["row_key"])
+    store = BucketedTable(spark, f"{output}/wide", key=["row_key"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rejected_puts(batch, specs).agg(F.count(F.lit(1)).alias("rejected")).coalesce(1) \
@@ -148,7 +149,7 @@ def stream_cell_upsert(spark: SparkSession, source: str, specs: DataFrame, outpu
 
 
 def read_cell_upsert(spark: SparkSession, output: str) -> DataFrame:
-    stored = VersionedTable(spark, f"{output}/wide", key=["row_key"]).read()
+    stored = BucketedTable(spark, f"{output}/wide", key=["row_key"]).read()
     return stored.select("row_key", *[F.col(f"{n}.value").alias(n) for n in WIDE])
 
 

@@ -61,3 +61,26 @@ def test_incremental_merge_rerun_is_a_no_op(spark, tmp_path):
     assert VersionedTable(spark, loc, key=[]).version() == versions
     one_shot = _key(cells.cells_retain_compaction(spark, str(data), output=str(tmp_path / "c")).collect())
     assert first == one_shot
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from quarry.operators.upsert import BucketedTable
+    store = BucketedTable(spark, str(tmp_path / "state"), key=["k"], buckets=8)
+
+    def latest(df):
+        return df.groupBy("k").agg(F.max_by("v", "b").alias("v"), F.max("b").alias("b"))
+
+    first = spark.createDataFrame([(f"k{i}", i, 0) for i in range(200)], "k string, v bigint, b bigint")
+    store.merge(first, latest, batch_id="0")
+    before = {p: open(p, "rb").read() for p in glob.glob(str(tmp_path / "state" / "data" / "bucket=*" / "*.parquet"))}
+    store.merge(spark.createDataFrame([("k7", 700, 1)], "k string, v bigint, b bigint"), latest, batch_id="1")
+    after = {p: open(p, "rb").read() for p in glob.glob(str(tmp_path / "state" / "data" / "bucket=*" / "*.parquet"))}
+    changed_dirs = {p.split("/")[-2] for p in set(before) ^ set(after)}
+    assert len(changed_dirs) == 1
+    got = dict((r.k, r.v) for r in store.read().collect())
+    assert len(got) == 200 and got["k7"] == 700 and got["k8"] == 8
+    assert not store.merge(spark.createDataFrame([("k7", 1, 2)], "k string, v bigint, b bigint"), latest, batch_id="1")
