@@ -16,6 +16,7 @@ def _land(spark, df, folder, name):
     df.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{name}")
 
 
+# Made-up lines for the test, some deliberately malformed.
 SEARCH_A = ["t\tu1\tq\t1\t1\tx", "t\tu2\tq\t1\t1\tx", "bad", ""]
 SEARCH_B = ["t\tu1\tq\t1\t1\tx", "t\tu1\tq\t1\t1\tx\t", "t\tu3\tq\t1\t1"]
 
