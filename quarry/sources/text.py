@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.lookup import bounded_broadcast
+from quarry.operators.sorting import prefix_sums
+
 
 def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per line of a file, or of every file of a directory, as ``line``.
@@ -24,3 +27,29 @@ def scan_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     df = spark.read.option("lineSep", "\n").text(paths)
     return df.select(F.col("_metadata.file_path").alias("src_file"),
                      F.regexp_replace("value", "\r\\z", "").alias("line"))
+
+
+def scan_text_offsets(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every line of raw text files with its file and the byte offset where it starts.
+
+    Lines are read with LF as the only separator, so a CR before it stays in the value and
+    ``octet_length + 1`` is each line's exact size on disk.  Lines keep their order inside each
+    file split, and splits are ordered by their start, so a line's offset is the sum of the
+    sizes before it in its file: a global prefix sum over (file, split start, position)
+    minus the file's first value.  The prefix sum is range-partitioned, so a huge file is
+    still handled by many tasks.  A trailing CR is removed from the returned line.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__pos"),
+        F.col("value"))
+    sized = raw.select(
+        F.struct("src_file", "__start", "__pos").alias("__order"), "src_file",
+        (F.octet_length("value") + 1).cast("bigint").alias("__size"),
+        F.regexp_replace("value", "\r\\z", "").alias("line"))
+    summed = prefix_sums(sized, "__order", "__size", out_col="__cum")
+    first = summed.groupBy("src_file").agg(F.min("__cum").alias("__base"))
+    return summed.join(bounded_broadcast(first), "src_file").select(
+        "src_file", (F.col("__cum") - F.col("__base")).alias("byte_offset"), "line")

@@ -93,3 +93,63 @@ def test_delimited_table_round_trip(spark, tmp_path):
     insert_overwrite("typed_round_trip", spark.createDataFrame(rows, "movie int, uid string"))
     got = sorted((tuple(r) for r in spark.table("typed_round_trip").collect()), key=repr)
     assert got == sorted(rows, key=repr)
+
+
+def test_scan_text_offsets_matches_file_bytes(spark, tmp_path):
+    from quarry.sources.text import scan_text_offsets
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    files = {"a.txt": "one\r\ntwo\r\n\r\nthree".encode("utf-8"),
+             "b.txt": "é#x\nlong line with words\n\nlast\n".encode("utf-8")}
+    for name, data in files.items():
+        (folder / name).write_bytes(data)
+    expected = set()
+    for name, data in files.items():
+        offset = 0
+        for piece in data.split(b"\n"):
+            if offset >= len(data):
+                break
+            expected.add((name, offset, piece.decode("utf-8").removesuffix("\r")))
+            offset += len(piece) + 1
+    got = {(r.src_file.rsplit("/", 1)[-1], r.byte_offset, r.line)
+           for r in scan_text_offsets(spark, str(folder)).collect()}
+    assert got == expected
+
+
+def test_scan_text_offsets_across_splits(spark, tmp_path):
+    from quarry.sources.text import scan_text_offsets
+    folder = tmp_path / "big"
+    folder.mkdir()
+    lines = [f"line {i} " + "x" * (i % 17) for i in range(400)]
+    data = "\r\n".join(lines).encode("utf-8")
+    (folder / "big.txt").write_bytes(data)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "512")
+    try:
+        df = scan_text_offsets(spark, str(folder))
+        got = sorted((r.byte_offset, r.line) for r in df.collect())
+    finally:
+        spark.conf.set(key, before)
+    expected, offset = [], 0
+    for line in lines:
+        expected.append((offset, line))
+        offset += len(line.encode("utf-8")) + 2
+    assert got == expected
+
+
+def test_scan_text_offsets_round_trip_on_search_log(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.tables import read_lines
+    from quarry.sources.text import scan_text_offsets
+    table = read_lines(spark, sf001, "search_log")
+    out = str(tmp_path / "files")
+    # Rebuild each source file: its lines in offset order, one task per file.
+    (table.withColumn("f", F.regexp_replace("src_file", "[/.]", "_"))
+     .repartition("f").sortWithinPartitions("f", "byte_offset")
+     .select("f", F.col("line").alias("value")).write.partitionBy("f").text(out))
+    back = scan_text_offsets(spark, out).select(
+        F.regexp_extract("src_file", r"f=([^/]*)/", 1).alias("f"), "byte_offset", "line")
+    expected = table.select(F.regexp_replace("src_file", "[/.]", "_").alias("f"), "byte_offset", "line")
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
