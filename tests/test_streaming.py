@@ -101,3 +101,22 @@ def test_score_partition_discovery(spark, tmp_path):
     got = jobs.stream_score_partitions(spark, src, "scores_stream_test", str(tmp_path / "ck"))
     assert sorted((r.student_id, r.score, r.month) for r in got.collect()) == [
         ("00000001", 90, "201901"), ("00000002", None, "201901"), ("00000003", 101, "201901")]
+
+
+def test_score_discovery_picks_up_new_month_after_restart(spark, tmp_path):
+    src, ck = str(tmp_path / "landing"), str(tmp_path / "ck")
+    first = tmp_path / "d1"
+    lines_df(spark, ["00000001\t01\t90"], "score/month=201901/s.txt").write.parquet(str(first / "score_files.parquet"))
+    scores.land_score_partitions(spark, str(first), src)
+    got = jobs.stream_score_partitions(spark, src, "scores_restart_test", ck)
+    assert [r.month for r in got.collect()] == ["201901"]
+    # A new month folder lands while the job is stopped.
+    second = tmp_path / "d2"
+    lines_df(spark, ["00000002\t02\t70", "00000003\t02\t-1"], "score/month=201902/s.txt") \
+        .write.parquet(str(second / "score_files.parquet"))
+    scores.land_score_partitions(spark, str(second), str(tmp_path / "landing2"))
+    import shutil
+    shutil.copytree(str(tmp_path / "landing2" / "month=201902"), f"{src}/month=201902")
+    got = jobs.stream_score_partitions(spark, src, "scores_restart_test", ck)
+    assert sorted((r.student_id, r.score, r.month) for r in got.collect()) == [
+        ("00000001", 90, "201901"), ("00000002", 70, "201902"), ("00000003", -1, "201902")]
