@@ -77,9 +77,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
                            "__first", "__before")
     cond = [F.col(pid) == F.col("__opid")]
     cond += [F.col(g).eqNullSafe(F.col(f"__o{i}")) for i, g in enumerate(groups)]
-    # About one row per group plus one per partition: broadcast while that is provably small,
-    # so the laid-out rows are not shuffled again; beyond the bound Spark joins by shuffle.
-    small = bounded_broadcast(small, max_rows=2_000_000)
+    # About one row per group plus one per partition: stored once (the size check and the join
+    # then read the same small table), and broadcast while that is provably small so the
+    # laid-out rows are not shuffled again; beyond the bound Spark joins by shuffle.
+    small = bounded_broadcast(freeze(small, "numbering-offsets"), max_rows=2_000_000)
     joined = laid.join(small, on=cond, how="inner").drop(
         "__opid", *[f"__o{i}" for i in range(len(groups))])
     pos = (F.col("__before") + (F.col(mono) - F.col("__first")) + 1).cast("bigint")
