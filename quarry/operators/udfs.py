@@ -33,7 +33,7 @@ RATING_STRUCT = T.StructType([
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply a one-to-many row function to every Arrow batch of ``df`` (the mapper contract)."""
+    """Apply a one-to-many row function to every Arrow batch of ``df``, as a mapper does."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield fn(pdf)
