@@ -27,15 +27,30 @@ def read_line_stream(spark: SparkSession, source: str, schema: str = LINE_SCHEMA
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                until_done: bool = True, output_mode: str = "append") -> StreamingQuery | None:
+                until_done: bool = True, output_mode: str = "append",
+                state_partitions: int | None = None) -> StreamingQuery | None:
     """Feed every micro-batch of ``stream`` to ``handler(batch, batch_id)``.
 
     With ``until_done`` the query processes what has landed and stops (``availableNow``);
     otherwise it keeps running and the caller owns the returned query's lifetime.
+
+    A stateful query keeps the shuffle partition count it first started with (it is stored in
+    the checkpoint).  New queries get ``state_partitions`` state partitions, by default one per
+    core of the cluster, independent of the batch setting for shuffles.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint) \
         .foreachBatch(handler)
     if until_done:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        writer = writer.trigger(availableNow=True)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, before)
+    if until_done:
+        query.awaitTermination()
         return None
-    return writer.start()
+    return query
