@@ -44,7 +44,12 @@ def secondary_sort_distinct(df: DataFrame, keys: Sequence[str], pick: str,
 
 
 def grouped_sort(df: DataFrame, shard: Column, n: int, order: Sequence[Column]) -> DataFrame:
-    """Rows laid out in ``n`` partitions by ``shard`` and sorted inside each partition."""
+    """Rows laid out in ``n`` partitions by ``shard`` and sorted inside each partition.
+
+    This is the layout itself (each shard's rows in one partition), so a large shard means a
+    large partition; use :func:`number_rows` with ``groups=['shard']`` to number rows per shard
+    without that constraint.
+    """
     return df.withColumn("shard", shard).repartition(n, "shard").sortWithinPartitions(*order)
 
 
