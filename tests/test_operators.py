@@ -155,3 +155,12 @@ def test_sharded_output_sorted_across_part_files(spark, tmp_path):
     for p in parts:
         lines += open(p, encoding="utf-8").read().splitlines()
     assert lines == sorted(lines) and len(lines) == sum(1 for i in range(5000) if i % 10)
+
+
+def test_filters_reach_the_scans(spark, sf001):
+    from quarry.plans import scores
+    got = cells.cell_versions_get_job(spark, sf001)
+    assert "EqualTo(row_key,rk00000001)" in _plan(got)
+    month = scores.score_month_partition_read(spark, sf001)
+    plan = _plan(month)
+    assert "month=201901" in plan and "month=201809" not in plan
