@@ -25,7 +25,7 @@ from quarry.session import table_path
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 2_000_000
 _BIT = [1 << i for i in range(1 << 13)]
 
 
@@ -112,14 +112,21 @@ class Codec(dict):
         self.ranks, self.find = ranks, regex.compile(SPLIT).findall
         self.tokens = dict(zip(ranks.values(), ranks.keys(), strict=True))
 
-    def pack(self, text: str) -> bytes:
-        ids = [x for word in self.find(text) for x in merge(word.encode("utf-8", "replace"), self.ranks)]
+    def pack_word(self, word: str) -> bytes:
+        ids = merge(word.encode("utf-8", "replace"), self.ranks)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def pack(self, text: str) -> bytes:
+        return b"".join([self.pack_word(word) for word in self.find(text)])
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        self[piece] = ids = self.pack(" " + piece)
+        first, *rest = self.find(" " + piece)
+        # A word with a mark after it shares the ids of the word alone.
+        ids = self[first[1:]] + b"".join(map(self.pack_word, rest)) if rest and len(first) > 1 else b"".join(
+            map(self.pack_word, (first, *rest)))
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
