@@ -117,13 +117,13 @@ def parse(html: str) -> Element:
 
 
 def subtrees(root: Element) -> set[int]:
-    """The hashes of all elements with children that neither hold an article nor lie in one."""
+    """The hashes of all blocks with children that neither hold an article nor lie in one."""
     found, open_elements = set(), [root]
     while open_elements:
         element = open_elements.pop()
         if element.name in MAIN:
             continue
-        if not element.holds_main and element.name and element.children:
+        if not element.holds_main and element.children and element.name not in INLINE | {""}:
             found.add(element.digest - (1 << 63))
         open_elements += [x for x in element.children if isinstance(x, Element)]
     return found
