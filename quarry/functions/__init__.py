@@ -1,6 +1,6 @@
 """Column expressions shared by the operators and jobs."""
 
-from quarry.functions.formatting import delimited_line, format_record, two_decimals
+from quarry.functions.formatting import delimited_line
 from quarry.functions.hashing import string_shard, text_shard
 from quarry.functions.json import json_fields
 from quarry.functions.text import (
@@ -26,7 +26,7 @@ from quarry.functions.time import (
 
 __all__ = [
     "decimal_value", "delimited_line", "digits_int", "double_value", "epoch_millis_timestamp",
-    "epoch_millis_year", "field", "field_count", "format_record", "hive_timestamp_text",
+    "epoch_millis_year", "field", "field_count", "hive_timestamp_text",
     "java_split", "json_fields", "month_label", "order_time", "search_time", "strict_int",
-    "strict_long", "string_shard", "text_shard", "two_decimals", "unicode_terms", "year_month",
+    "strict_long", "string_shard", "text_shard", "unicode_terms", "year_month",
 ]

@@ -23,13 +23,3 @@ def delimited_line(cols: list[Column | str], sep: str = "\t", null_text: str | N
         text = _col(c).cast("string")
         parts.append(F.coalesce(text, F.lit("" if null_text is None else null_text)))
     return F.concat_ws(sep, *parts)
-
-
-def format_record(fmt: str, *cols: Column | str) -> Column:
-    """printf-style record (``%s``, ``%d``, ``%.2f``) over columns."""
-    return F.format_string(fmt, *[_col(c) for c in cols])
-
-
-def two_decimals(value: Column | str) -> Column:
-    """A decimal value with exactly two decimals, rounded half up, as text."""
-    return F.round(_col(value), 2).cast("decimal(38,2)").cast("string")

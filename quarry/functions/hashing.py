@@ -61,8 +61,3 @@ def text_shard(s: Column | str, n: int) -> Column:
 def string_shard(s: Column | str, n: int) -> Column:
     """Shard of ``s`` under ``String.hashCode``."""
     return shard_of(string_hash(s), n)
-
-
-def spark_shard(cols: list[Column], n: int) -> Column:
-    """Shard from Spark's own Murmur3 hash (the default when compatibility is not needed)."""
-    return F.pmod(F.hash(*cols), F.lit(n)).cast("int")

@@ -60,9 +60,9 @@ def field(fields: Column, position: int) -> Column:
     return F.get(fields, position - 1)
 
 
-_INT_PATTERN = "^[+-]?[0-9]+$"
-_UNSIGNED_PATTERN = "^[0-9]+$"
-_DECIMAL_PATTERN = "^[\\x00-\\x20]*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)[\\x00-\\x20]*$"
+_INT_PATTERN = "^[+-]?[0-9]+\\z"
+_UNSIGNED_PATTERN = "^[0-9]+\\z"
+_DECIMAL_PATTERN = "^[\\x00-\\x20]*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)[\\x00-\\x20]*\\z"
 
 
 def strict_int(text: Column | str) -> Column:
@@ -85,7 +85,7 @@ def digits_int(text: Column | str) -> Column:
 
 def _trim_ascii(text: Column) -> Column:
     """``text`` without leading and trailing characters up to U+0020, like Java's ``trim``."""
-    return F.regexp_replace(text, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(text, "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
 
 
 def is_decimal_text(text: Column | str) -> Column:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{3})$"
-SEARCH_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{3})\z"
+SEARCH_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -84,29 +84,26 @@ def month_label(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
-def epoch_millis_timestamp(millis: Column | str) -> Column:
-    """Milliseconds since 1970-01-01 UTC as a ``timestamp`` instant."""
-    return F.timestamp_millis(_col(millis))
+def _calendar_millis(millis: Column | str) -> Column:
+    """Epoch milliseconds that fall in the years 1 to 9999, else NULL."""
+    millis = _col(millis)
+    return F.when(millis.between(-62135596800000, 253402300799999), millis)
 
 
-def epoch_to_timestamp(value: Column | str, unit: str = "ms") -> Column:
-    """An epoch number as a ``timestamp``: milliseconds (``'ms'``, the default) or seconds."""
-    if unit == "ms":
-        return F.timestamp_millis(_col(value))
-    if unit == "s":
-        return F.timestamp_seconds(_col(value))
-    raise ValueError(f"unknown epoch unit {unit!r}")
+def epoch_millis_timestamp(millis: Column | str) -> Column:
+    """Milliseconds since 1970-01-01 UTC as a ``timestamp`` instant; NULL outside the years 1 to 9999."""
+    return F.timestamp_millis(_calendar_millis(millis))
 
 
 def epoch_millis_utc_wall(millis: Column | str) -> Column:
     """Milliseconds since 1970-01-01 UTC as the UTC wall clock, a ``timestamp_ntz``."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", _col(millis), epoch)
+    return F.timestamp_add("MILLISECOND", _calendar_millis(millis), epoch)
 
 
 def epoch_millis_year(millis: Column | str) -> Column:
     """Four-digit UTC year of an epoch-milliseconds value, as text; NULL for NULL."""
-    millis = _col(millis)
+    millis = _calendar_millis(millis)
     return F.when(millis.isNotNull(), F.format_string("%04d", F.year(epoch_millis_utc_wall(millis))))
 
 

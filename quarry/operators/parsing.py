@@ -94,14 +94,13 @@ def order_fields(lines: DataFrame) -> DataFrame:
         "price_text": price_text,
         "quantity_text": field(f, 5),
         "product_id": field(f, 6),
-        "price_dec": decimal_value(price_text, 38, 10),
+        "price_dec": decimal_value(price_text, 27, 12),
         "unit_price": double_value(price_text),
         "quantity": strict_int(field(f, 5)),
     })
     reason = (F.when(F.col("n_fields") != 6, F.lit("field_count"))
               .when(F.col("order_time").isNull(), F.lit("bad_time"))
-              .when(F.col("unit_price").isNull() | F.col("price_dec").isNull()
-                    | F.col("quantity").isNull(), F.lit("bad_number")))
+              .when(F.col("unit_price").isNull() | F.col("quantity").isNull(), F.lit("bad_number")))
     return df.withColumn("reason", reason)
 
 
@@ -137,6 +136,13 @@ def valid_orders(df: DataFrame, on_bad_number: str = "drop") -> DataFrame:
             .withColumn("late", F.col("order_month") < file_month))
 
 
+def revenue() -> Column:
+    """The sum of ``amount``, exact to the last decimal; prices of 16 digits and more before the
+    point, which ``amount`` leaves out, are added as doubles."""
+    beyond = F.sum(F.when(F.col("amount").isNull(), F.col("total")))
+    return F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)) + F.coalesce(beyond, F.lit(0.0))
+
+
 ORDER_COLUMNS = ["src_file", "byte_offset", "user_id", "order_time", "title", "unit_price",
                  "quantity", "product_id", "total", "year_month", "late"]
 

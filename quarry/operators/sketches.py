@@ -1,66 +1,27 @@
-"""One-pass, bounded-memory summaries: frequent items (Misra-Gries) and their report.
+"""Frequent items from one pass of bounded memory.
 
-HyperLogLog distinct counts and quantile summaries are Spark built-ins
-(``approx_count_distinct``, ``percentile_approx``); frequent items with counts are not, so
-each partition keeps a weighted Misra-Gries summary of at most ``k`` counters over its Arrow
-batches, and the summaries are merged by summing (the merge of Misra-Gries summaries).  Every
-estimate undercounts by at most ``N / (k + 1)``.
+Distinct counts and quantiles have Spark aggregates of their own (``approx_count_distinct``,
+``percentile_approx``); this adds a share threshold to ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import with_total
+TRACKED = 100_000
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _prune(counters: dict, k: int) -> dict:
-    if len(counters) <= k:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[k]
-    return {item: c - cut for item, c in counters.items() if c > cut}
-
-
-def misra_gries_partitions(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Per partition: ``(item, count)`` lower-bound counters plus one ``(NULL, n)`` row with
-    the partition's item total."""
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        seen = 0
-        for pdf in batches:
-            values = pdf[col]
-            seen += len(values)
-            for item, c in values.value_counts(sort=False).items():
-                counters[item] = counters.get(item, 0) + int(c)
-            counters = _prune(counters, k)
-        items = list(counters.keys()) + [None]
-        counts = list(counters.values()) + [seen]
-        yield pd.DataFrame({"item": pd.Series(items, dtype=object),
-                            "count": pd.Series(counts, dtype="int64")})
-    # One summary per task, not per input split: narrowing to about twice the cluster's
-    # parallelism (no shuffle) keeps the merged summaries at ~k rows per core.
-    tasks = 2 * df.sparkSession.sparkContext.defaultParallelism
-    return df.select(F.col(col)).coalesce(tasks).mapInPandas(summarize, "item string, count bigint")
-
-
-def frequent_items(df: DataFrame, col: str, support: float, k: int = 10000) -> DataFrame:
+def frequent_items(df: DataFrame, col: str, support: float, tracked: int = TRACKED) -> DataFrame:
     """Items whose share of ``df`` is at least ``support``, with estimated counts.
 
-    An item is reported when its estimate reaches ``(support - 1/(k+1)) * N``, so every item at
-    or above ``support`` appears and none below ``support - 1/(k+1)`` does.
+    With ``tracked`` counters an estimate is off by at most ``3.5 / tracked`` of all rows, so items
+    that come this near to the threshold are reported too.
     """
-    summary = misra_gries_partitions(df, col, k)
-    merged = summary.groupBy("item").agg(F.sum("count").alias("estimate"))
-    total = merged.where(F.col("item").isNull()).agg(F.sum("estimate").alias("__n"))
-    items = merged.where(F.col("item").isNotNull())
-    floor = (F.lit(support) - F.lit(1.0 / (k + 1))) * F.col("__n")
-    return with_total(items, total).where(F.col("estimate") >= floor).select(
-        "item", F.col("estimate").cast("double").alias("estimate"))
+    error = 3.5 / tracked
+    most = math.ceil(1 / (support - 2 * error))
+    found = df.agg(F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count(col).alias("n"))
+    return found.select("n", F.inline("top")).where(F.col("count") >= (support - error) * F.col("n")).select(
+        "item", F.col("count").cast("double").alias("estimate"))

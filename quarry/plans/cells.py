@@ -5,6 +5,7 @@ layout reports.  Inputs are the put log ``cell_puts`` and the family declaration
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quarry.operators.lookup import bounded_broadcast
 from quarry.operators.parsing import typed_ratings
 from quarry.operators.ranking import top_k
 from quarry.operators.sorting import prefix_sums
-from quarry.operators.upsert import VersionedTable
+from quarry.operators.upsert import DeltaTable
 from quarry.plans.ratings import RATING_TYPED_CTE
 from quarry.session import new_location
 from quarry.sinks.text import write_single_sorted_file
@@ -42,8 +43,8 @@ WITH acc AS (
 """
 
 
-def _puts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cell_puts")
+def _puts(spark: SparkSession, data_dir: str, table: str = "cell_puts") -> DataFrame:
+    return read_table(spark, data_dir, table)
 
 
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +123,8 @@ FROM c ORDER BY puts DESC, row_key LIMIT 10
 """
 
 
-def _export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted = accepted_puts(_puts(spark, data_dir), _specs(spark, data_dir))
+def _export_rows(spark: SparkSession, data_dir: str, table: str = "cell_puts") -> DataFrame:
+    accepted = accepted_puts(_puts(spark, data_dir, table), _specs(spark, data_dir))
     return latest_values(accepted, {"oid": ("col1", "oid"), "proid": ("col2", "proid")})
 
 
@@ -131,7 +132,7 @@ def cell_table_export_job(spark: SparkSession, data_dir: str, output: str | None
     """Newest ``col1:oid`` and ``col2:proid`` per row key as one distinct, sorted text file of
     ``row_key<TAB>oid<TAB>proid``.  A row key lacking either column fails the job."""
     out = output or new_location(spark, "cell-export")
-    rows = _export_rows(spark, data_dir)
+    rows = _export_rows(spark, data_dir, "cell_feed")
     missing = F.raise_error(F.concat(F.lit("row key without oid or proid: "), F.col("row_key")))
     line = F.when(F.col("oid").isNull() | F.col("proid").isNull(), missing.cast("string")) \
         .otherwise(F.concat_ws("\t", "row_key", "oid", "proid"))
@@ -203,32 +204,39 @@ SELECT row_key, qualifier, ts, value FROM kept WHERE family = 'col2' AND version
 """
 
 
-def cells_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None,
-                            days_per_commit: int = 30) -> DataFrame:
-    """Apply the put log day by day (calendar date of ``ts``) to a stored cell table.
+def cells_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Apply the put log in daily batches (calendar date of ``ts``) to a stored cell table.
 
-    Each daily batch is compacted together with the stored table into a new committed version,
-    and the commit log records every applied day, so a restart skips applied days and a rerun
-    of a day is a no-op.  When catching up on history, up to ``days_per_commit`` pending days
-    (in date order) share one commit; compaction is associative, so this equals applying them
-    one by one, and ``days_per_commit=1`` commits each day separately.  The result equals
-    compacting all puts at once.
+    The table remembers the last ``seq`` that each day's batches held, so a run takes only newer
+    puts: late ones form another batch of their own date, and a rerun writes nothing.  The batches
+    of a run are compacted together and written in one pass, each under its own id.  Compaction is
+    associative, so reading the table equals compacting all puts at once.
     """
     loc = location or new_location(spark, "cells-merge")
-    puts, specs = _puts(spark, data_dir), _specs(spark, data_dir)
-    store = VersionedTable(spark, loc, key=["row_key", "family", "qualifier", "ts"])
-    dated = puts.withColumn("__day", F.to_date("ts"))
-    days = [r["__day"] for r in dated.select("__day").distinct().orderBy("__day").collect()]
-    done = store.applied_batches()
-    pending = [d for d in days if d.isoformat() not in done]
-    bound = max_cap(specs)
-    small_specs = bounded_broadcast(specs)
-    for i in range(0, len(pending), max(1, days_per_commit)):
-        chunk = pending[i:i + max(1, days_per_commit)]
-        batch = dated.where(F.col("__day").isin(chunk)).select(*CELL_COLUMNS)
-        store.merge(batch, lambda both: compact(both.select(*CELL_COLUMNS), small_specs, bound)
-                    .select(*CELL_COLUMNS), batch_ids=[d.isoformat() for d in chunk])
-    return store.read().select(*CELL_COLUMNS)
+    specs = _specs(spark, data_dir)
+    table, applied = DeltaTable(spark, f"{loc}/cells"), DeltaTable(spark, f"{loc}/days")
+    bound, small_specs = max_cap(specs), bounded_broadcast(specs)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return compact(rows.select(*CELL_COLUMNS), small_specs, bound).select(*CELL_COLUMNS)
+
+    dated = _puts(spark, data_dir).withColumn("day", F.to_date("ts"))
+    known = applied.read()
+    if known is None:
+        known = spark.createDataFrame([], "day date, last bigint")
+    # One row per day: a few thousand for a decade of puts.
+    known = known.groupBy("day").agg(F.max("last").alias("last"))
+    new = dated.join(F.broadcast(known), "day", "left").where(F.col("last").isNull() | (F.col("seq") > F.col("last")))
+    if not new.isEmpty():
+        days = new.groupBy("day").agg(F.max("seq").alias("last"), F.coalesce(F.first("last"), F.lit(0)).alias("after"))
+        days = spark.createDataFrame(days.collect(), "day date, last bigint, after bigint")
+        table.compact_if_many(combine, most=10_000)
+        rows = combine(new).withColumn("day", F.to_date("ts")).join(F.broadcast(days.select("day", "after")), "day")
+        table.write(rows.select(*CELL_COLUMNS, "day", "after").repartition("day"),
+                    F.concat_ws("-", F.col("day").cast("string"), F.col("after").cast("string")))
+        applied.write(days.select("day", "last").coalesce(1), uuid.uuid4().hex)
+    stored = table.read()
+    return combine(new if stored is None else stored)
 
 
 CELLS_INCREMENTAL_MERGE_SQL = CELLS_CTE + """
@@ -342,3 +350,18 @@ SELECT row_key, family, qualifier, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS v FROM c)
 WHERE v <= 3
 """
+
+
+def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared cell, the versions written and how many the family's cap discards."""
+    written = _puts(spark, data_dir).groupBy("row_key", "family", "qualifier").agg(F.count_distinct("ts").alias("written"))
+    return written.join(bounded_broadcast(_specs(spark, data_dir)), "family").select(
+        "row_key", "family", "qualifier", "written",
+        F.greatest(F.col("written") - F.col("max_versions"), F.lit(0)).cast("bigint").alias("discarded"))
+
+
+CELL_VERSION_HISTORY_SQL = """
+SELECT row_key, p.family, qualifier, CAST(count(DISTINCT ts) AS BIGINT) AS written,
+       CAST(greatest(count(DISTINCT ts) - any_value(max_versions), 0) AS BIGINT) AS discarded
+FROM cell_puts p JOIN family_specs s ON s.family = p.family GROUP BY row_key, p.family, qualifier
+"""

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.formatting import two_decimals
 from quarry.functions.hashing import string_shard
+from quarry.functions.text import decimal_value
 from quarry.functions.time import month_label
-from quarry.operators.parsing import ORDER_COLUMNS, order_fields, typed_orders, valid_orders
+from quarry.operators.parsing import ORDER_COLUMNS, order_fields, revenue, typed_orders, valid_orders
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.sorting import number_rows
 from quarry.session import new_location
@@ -62,8 +62,8 @@ WITH split AS (
 """
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, data_dir, "order_log")
+def _orders(spark: SparkSession, data_dir: str, table: str = "order_log") -> DataFrame:
+    return read_lines(spark, data_dir, table)
 
 
 def monthly_top_orders(lines: DataFrame, n: int = 2, on_bad_number: str = "drop") -> DataFrame:
@@ -97,7 +97,7 @@ def _top_orders_text(top: DataFrame) -> DataFrame:
 
 
 def _read_top_orders(spark: SparkSession, path: str) -> DataFrame:
-    pattern = r"^(.*) ([0-9]+)\t(.*)$"
+    pattern = r"(?s)^(.*) ([0-9]+)\t(.*)\z"
     back = read_lines_back(spark, path).select(
         F.regexp_extract("value", pattern, 1).alias("user_id"),
         F.regexp_extract("value", pattern, 2).alias("year_month"),
@@ -111,7 +111,7 @@ def monthly_top_orders_job(spark: SparkSession, data_dir: str, output: str | Non
     year-month as text and total descending.  A bad price or quantity after a valid time fails
     the job before anything is committed."""
     out = output or new_location(spark, "monthly-top-orders")
-    top = monthly_top_orders(_orders(spark, data_dir), on_bad_number="fail")
+    top = monthly_top_orders(_orders(spark, data_dir, "order_feed"), on_bad_number="fail")
     _top_orders_text(top).write.mode("errorifexists").text(out)
     return _read_top_orders(spark, out)
 
@@ -171,7 +171,7 @@ def user_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, exact spend and largest order per user and unpadded year-month."""
     orders = typed_orders(_orders(spark, data_dir))
     return orders.groupBy("user_id", "year_month").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("double").alias("spend"),
+        F.count(F.lit(1)).alias("orders"), revenue().alias("spend"),
         F.max("total").alias("max_total"))
 
 
@@ -187,7 +187,7 @@ def order_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = typed_orders(_orders(spark, data_dir)).withColumn("month", month_label("order_time"))
     return orders.groupBy("month").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("users"),
-        F.sum("amount").cast("double").alias("revenue"))
+        revenue().alias("revenue"))
 
 
 ORDER_MONTHLY_REVENUE_SQL = ORDER_VALID_CTE + """
@@ -201,10 +201,10 @@ def top_products_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     """The ``k`` products with the most exact revenue in each unpadded year-month."""
     orders = typed_orders(_orders(spark, data_dir))
     per_product = orders.groupBy("year_month", "product_id").agg(
-        F.sum("amount").alias("__revenue"), F.sum("quantity").cast("bigint").alias("units"))
-    best = top_n_per_group(per_product, ["year_month"], [F.desc("__revenue"), F.asc("product_id")], k)
+        revenue().alias("revenue"), F.sum("amount").alias("__exact"), F.sum("quantity").cast("bigint").alias("units"))
+    best = top_n_per_group(per_product, ["year_month"], [F.desc("revenue"), F.desc("__exact"), F.asc("product_id")], k)
     return best.select("year_month", F.col("rank").cast("int"), "product_id",
-                       F.col("__revenue").cast("double").alias("revenue"), "units")
+                       "revenue", "units")
 
 
 TOP_PRODUCTS_PER_MONTH_SQL = ORDER_VALID_CTE + """
@@ -279,7 +279,7 @@ FROM order_log GROUP BY line HAVING count(*) >= 2
 def order_record_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid order as one tab-joined record with a two-decimal (half-up) price."""
     orders = typed_orders(_orders(spark, data_dir))
-    record = F.concat_ws("\t", "user_id", "year_month", "title", two_decimals("price_dec"),
+    record = F.concat_ws("\t", "user_id", "year_month", "title", decimal_value("price_text", 38, 2).cast("string"),
                          F.col("quantity").cast("string"), "product_id")
     return orders.select("src_file", "byte_offset", record.alias("record"))
 
@@ -332,3 +332,21 @@ SELECT shard, CAST(row_number() OVER (PARTITION BY shard ORDER BY user_id, year_
        AS position, user_id, year_month, total
 FROM h
 """
+
+
+def repeat_buyers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, its buyers, those who also bought in the month before, and their share."""
+    month = F.trunc("order_time", "month").alias("m")
+    bought = typed_orders(_orders(spark, data_dir)).select("user_id", month).distinct()
+    before = bought.select("user_id", F.add_months("m", 1).alias("m"), F.lit(1).alias("again"))
+    return bought.join(before, ["user_id", "m"], "left").groupBy(F.date_format("m", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.count("again").alias("repeat_buyers"),
+        (F.count("again") / F.count(F.lit(1))).alias("share"))
+
+
+REPEAT_BUYERS_PER_MONTH_SQL = ORDER_VALID_CTE + """
+, b AS (SELECT DISTINCT user_id, CAST(date_trunc('month', order_time) AS DATE) AS m FROM orders)
+SELECT strftime(b.m, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS buyers, CAST(count(p.m) AS BIGINT) AS repeat_buyers,
+       count(p.m) / count(*) AS share
+FROM b LEFT JOIN b p ON p.user_id = b.user_id AND p.m = b.m - INTERVAL 1 MONTH GROUP BY b.m
+"""

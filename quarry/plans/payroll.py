@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.parsing import payroll_fields
+from quarry.operators.parsing import payroll_fields, scan_delimited
 from quarry.operators.sorting import number_rows, secondary_sort_distinct
 from quarry.session import new_location
 from quarry.sinks.text import read_lines_back
@@ -36,8 +36,8 @@ def salary_order() -> list:
     return [F.desc("salary"), F.asc("age")]
 
 
-def _payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payroll_fields(read_lines(spark, data_dir, "payroll_lines"))
+def _payroll(spark: SparkSession, data_dir: str, table: str = "payroll_lines") -> DataFrame:
+    return payroll_fields(read_lines(spark, data_dir, table))
 
 
 def _salary_text(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def salary_secondary_sort_job(spark: SparkSession, data_dir: str, output: str |
     """One row per (salary, age) with the smallest name, sorted, as ``name<TAB>age<TAB>salary``
     text.  Any bad line fails the job before output is committed."""
     out = output or new_location(spark, "salary-sort")
-    rows = _payroll(spark, data_dir)
+    rows = _payroll(spark, data_dir, "payroll_feed")
     checked = rows.withColumn("salary", F.when(F.col("good"), F.col("salary")).otherwise(
         F.raise_error(F.concat(F.lit("unparseable salary line in "), F.col("src_file"),
                                F.lit(" at offset "), F.col("byte_offset").cast("string"))).cast("int")))
@@ -96,3 +96,33 @@ SALARY_TOTAL_ORDER_SQL = PAYROLL_GOOD_CTE + """
 SELECT name, age, salary,
        CAST(row_number() OVER (ORDER BY salary DESC, age, name) AS BIGINT) AS position FROM good
 """
+
+
+PAYROLL_FIELDS = [("name", "string"), ("age", "int"), ("salary", "int")]
+
+
+def payroll_department_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Staff and salaries per department (the folder of the file) and age.
+
+    Lines that do not hold a name, an age and a salary are set aside with file and offset under
+    ``quarantine`` in the output folder.
+    """
+    out = output or new_location(spark, "department-report")
+    lines = read_lines(spark, data_dir, "payroll_lines")
+    payroll_fields(lines).where(~F.coalesce("good", F.lit(False))).select("src_file", "byte_offset", "line") \
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
+    typed = scan_delimited(lines, PAYROLL_FIELDS, on_error="drop")
+    return typed.groupBy(F.element_at(F.split("src_file", "/"), -2).alias("department"), "age").agg(
+        F.count(F.lit(1)).alias("staff"), F.sum("salary").alias("total_salary"),
+        F.percentile("salary", 0.5).alias("median_salary"), F.max("salary").alias("max_salary"))
+
+
+PAYROLL_DEPARTMENT_REPORT_SQL = r"""
+WITH f AS (SELECT src_file, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM payroll_lines),
+t AS (SELECT string_split(src_file, '/')[-2] AS department,
+             CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age,
+             CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS salary FROM f)
+SELECT department, age, CAST(count(*) AS BIGINT) AS staff, CAST(sum(salary) AS BIGINT) AS total_salary,
+       CAST(median(salary) AS DOUBLE) AS median_salary, max(salary) AS max_salary
+FROM t WHERE age IS NOT NULL AND salary IS NOT NULL GROUP BY department, age
+"""

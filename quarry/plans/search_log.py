@@ -7,11 +7,11 @@ query.  The log day is the ``YYYYMMDD`` directory of the file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import text_shard
-from quarry.functions.text import code_points, field, unicode_terms
+from quarry.functions.text import code_points, digits_int, field, unicode_terms
 from quarry.functions.time import search_time
 from quarry.operators.aggregates import merge_partial_aggregates as merge_partial_aggregates_op
 from quarry.operators.aggregates import share_of_total
@@ -41,8 +41,8 @@ WITH split AS (
 """
 
 
-def _search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, data_dir, "search_log")
+def _search(spark: SparkSession, data_dir: str, table: str = "search_log") -> DataFrame:
+    return read_lines(spark, data_dir, table)
 
 
 # ------------------------------------------------------------------ cleaning
@@ -107,7 +107,7 @@ def searches_per_user_job(spark: SparkSession, data_dir: str, output: str | None
     line = F.concat_ws("\t", "user_id", F.col("searches").cast("string"))
     write_sharded_lines(counts, out, "shard", [F.col("user_id")], line)
     back = read_sharded_lines(spark, out)
-    parts = F.regexp_extract("value", r"^(.*)\t([0-9]+)$", 1), F.regexp_extract("value", r"^(.*)\t([0-9]+)$", 2)
+    parts = [F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", i) for i in (1, 2)]
     return back.select(parts[0].alias("user_id"), parts[1].cast("bigint").alias("searches"), "shard")
 
 
@@ -116,7 +116,7 @@ def searches_per_user_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line with fewer than 2 fields fails the job (the field lookup has nothing to return).
     """
-    lines = search_fields(_search(spark, data_dir))
+    lines = search_fields(_search(spark, data_dir, "search_feed"))
     user = F.when(F.col("n_fields") >= 2, field(F.col("fields"), 2)).otherwise(F.raise_error(
         F.concat(F.lit("search line without a second field in "), F.col("src_file"),
                  F.lit(" at offset "), F.col("byte_offset").cast("string"))).cast("string"))
@@ -299,11 +299,12 @@ def flat_map_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_log_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample of the clean lines: each kept independently with ``fraction``.
 
-    The sampler is seeded per partition, so the same seed over the same input gives the same
-    sample.
+    A hash of the line's place and the seed decides, so the same lines give the same sample however
+    they are partitioned.
     """
     clean = clean_searches(_search(spark, data_dir)).select("src_file", "byte_offset", "line")
-    return clean.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64("src_file", "byte_offset", F.lit(seed)), F.lit(1_000_000_000))
+    return clean.where(draw < round(fraction * 1_000_000_000))
 
 
 # ------------------------------------------------------------------ storage
@@ -316,12 +317,11 @@ def splittable_rewrite(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(out)
 
 
-def approx_query_frequency(spark: SparkSession, data_dir: str, support: float = 0.001,
-                           k: int = 10000) -> DataFrame:
+def approx_query_frequency(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
     """Queries holding at least ``support`` of the clean non-empty queries, with approximate
-    counts from one pass of bounded-memory Misra-Gries summaries."""
+    counts from one pass of bounded memory."""
     clean = clean_searches(_search(spark, data_dir)).where(F.col("query") != "")
-    found = frequent_items(clean, "query", support, k)
+    found = frequent_items(clean, "query", support)
     return found.select(F.col("item").alias("query"), F.col("estimate").alias("approx_searches"))
 
 
@@ -394,3 +394,33 @@ SEARCH_HOURLY_LOAD_SQL = SEARCH_TYPED_CTE + """
 SELECT hour, CAST(searches AS BIGINT) AS searches, CAST(users AS BIGINT) AS users,
        searches / sum(searches) OVER () AS share FROM h
 """
+
+
+def query_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per query, its clean searches and the share of clicks on the first three results."""
+    clean = clean_searches(_search(spark, data_dir)).where(F.col("query") != "")
+    top = F.coalesce(digits_int("rank_text").between(1, 3), F.lit(False))
+    return clean.groupBy("query").agg(F.count(F.lit(1)).alias("searches"), F.avg(top.cast("int")).alias("top_three_share"))
+
+
+QUERY_CLICK_THROUGH_SQL = SEARCH_CLEAN_CTE + """
+SELECT query, CAST(count(*) AS BIGINT) AS searches,
+       avg(CASE WHEN regexp_full_match(rank_text, '[0-9]+') AND TRY_CAST(rank_text AS INTEGER) BETWEEN 1 AND 3 THEN 1.0 ELSE 0.0 END)
+         AS top_three_share
+FROM clean WHERE query <> '' GROUP BY query
+"""
+
+
+def search_sessions_per_user(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's timed clean searches in sessions that a gap of ``gap_minutes`` or more ends."""
+    timed = typed_searches(_search(spark, data_dir)).where(F.col("event_time").isNotNull()).select(
+        "user_id", "event_time", "src_file", "byte_offset", "query")
+    order = Window.partitionBy("user_id").orderBy("event_time", "src_file", "byte_offset")
+    before = F.lag("event_time").over(order)
+    starts = before.isNull() | (F.col("event_time") >= before + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"))
+    numbered = timed.withColumn("new", starts.cast("bigint")).withColumn("session", F.sum("new").over(order))
+    place = F.struct("event_time", "src_file", "byte_offset", "query")
+    return numbered.groupBy("user_id", "session").agg(
+        F.min(place).alias("a"), F.max(place).alias("z"), F.count(F.lit(1)).alias("searches")).select(
+        "user_id", "session", F.col("a.event_time").alias("start_time"), F.col("z.event_time").alias("end_time"),
+        "searches", F.col("a.query").alias("first_query"), F.col("z.query").alias("last_query"))

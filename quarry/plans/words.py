@@ -43,7 +43,7 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parse_count_lines(back: DataFrame) -> DataFrame:
-    pattern = r"^(.*)\t([0-9]+)$"
+    pattern = r"(?s)^(.*)\t([0-9]+)\z"
     return back.select(F.regexp_extract("value", pattern, 1).alias("word"),
                        F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"),
                        "shard")
@@ -128,7 +128,8 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005
 
 
 def _routed(spark: SparkSession, data_dir: str, unrouted: str) -> DataFrame:
-    return routed_word_count(_words(spark, data_dir), read_table(spark, data_dir, "word_routes"),
+    lines = read_lines(spark, data_dir, "routed_lines") if unrouted == "fail" else _words(spark, data_dir)
+    return routed_word_count(lines, read_table(spark, data_dir, "word_routes"),
                              " ", unrouted)
 
 

@@ -56,9 +56,11 @@ def partitioned_bucketed_table(df: DataFrame, name: str, part_cols: Sequence[str
     """Save ``df`` as a table partitioned by ``part_cols`` with ``n`` hash buckets on ``key``.
 
     All rows of a key land in one bucket of their partition, so a lookup by key reads one
-    bucket file set per partition.
+    file per partition.
     """
-    (df.write.mode(mode).format("parquet").partitionBy(*part_cols).bucketBy(n, key)
+    # Spark writes a file per task and bucket, so all rows of a bucket go to one task first.
+    clustered = df.repartition(*part_cols, F.pmod(F.hash(key), F.lit(n)))
+    (clustered.write.mode(mode).format("parquet").partitionBy(*part_cols).bucketBy(n, key)
      .sortBy(key).option("path", path).saveAsTable(name))
 
 

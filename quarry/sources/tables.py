@@ -28,6 +28,11 @@ _SCHEMAS = {
     "score_files": LINE_SCHEMA,
     "rating_json": JSON_LINE_SCHEMA,
     "cell_puts": CELL_PUT_SCHEMA,
+    "search_feed": LINE_SCHEMA,
+    "order_feed": LINE_SCHEMA,
+    "payroll_feed": LINE_SCHEMA,
+    "routed_lines": LINE_SCHEMA,
+    "cell_feed": CELL_PUT_SCHEMA,
     "family_specs": FAMILY_SPEC_SCHEMA,
     "word_routes": WORD_ROUTE_SCHEMA,
 }

@@ -10,12 +10,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import lines_df, write_table
+from line_tables import lines_df, write_table
 from quarry.plans import cells, orders, payroll, ratings, scores, search_log, words
 
 
+# Tables that the jobs which fail on bad lines read.
+FEEDS = {"order_log": "order_feed", "payroll_lines": "payroll_feed", "word_lines": "routed_lines", "cell_puts": "cell_feed",
+         "search_log": "search_feed"}
+
+
 def _dataset(spark, tmp_path, **tables):
     folder = tmp_path / "data"
+    tables |= {FEEDS[name]: df for name, df in tables.items() if name in FEEDS}
     for name, df in tables.items():
         write_table(spark, df, folder, name)
     return str(folder)
@@ -27,7 +33,7 @@ def _rows(df, *cols):
 
 # ------------------------------------------------------------------ words
 
-WORD_LINES = ["Dear Bear River", "Car Car River", "Dear Car Bear", "Car Car Car", "Dear Bear", "Dear"]
+WORD_LINES = ["River Dear", "Bear River Bear Dear", "Car", "Dear River River"]
 ROUTES = [("Dear", 0), ("Bear", 1), ("River", 2), ("Car", 3)]
 
 
@@ -41,7 +47,7 @@ def test_routed_word_count(spark, tmp_path):
     data = _word_data(spark, tmp_path)
     got = words.routed_word_count_job(spark, data, output=str(tmp_path / "routed"))
     assert _rows(got, "word", "count", "shard") == sorted(
-        [("Dear", 4, 0), ("Bear", 3, 1), ("River", 2, 2), ("Car", 6, 3)])
+        [("Dear", 3, 0), ("Bear", 2, 1), ("River", 4, 2), ("Car", 1, 3)])
     shards = sorted(n for n in os.listdir(tmp_path / "routed") if n.startswith("shard="))
     assert shards == ["shard=0", "shard=1", "shard=2", "shard=3"]
 
@@ -56,7 +62,7 @@ def test_routed_word_count_fails_on_unrouted_word(spark, tmp_path):
 def test_routed_word_count_spill(spark, tmp_path):
     data = _word_data(spark, tmp_path, lines=WORD_LINES + ["Dear  Boat", ""])
     got = {r.word: (r["count"], r.shard) for r in words.routed_word_count_spill(spark, data).collect()}
-    assert got["Boat"] == (1, 4) and got[""] == (2, 4) and got["Dear"] == (5, 0)
+    assert got["Boat"] == (1, 4) and got[""] == (2, 4) and got["Dear"] == (4, 0)
 
 
 def test_hash_word_count_shards_sorted(spark, tmp_path):
@@ -90,16 +96,15 @@ def test_shard_balance_keeps_empty_shards(spark, tmp_path):
 
 # ------------------------------------------------------------------ salaries
 
-SALARIES = ["socrates\t29\t40000", "white\t30\t29000", "stone\t19\t10000", "green\t19\t10000",
-            "ketty\t22\t9000", "tom\t20\t8000", "nancy\t22\t8000"]
+# Salary falls, then age rises; people who share both count once, under the smallest name.
+SALARIES = ["ines\t41\t5200", "omar\t33\t7100", "pia\t33\t7100", "lew\t58\t7100", "quin\t27\t5200", "abe\t41\t5200"]
 
 
 def test_salary_sort_collapses_ties(spark, tmp_path):
     data = _dataset(spark, tmp_path, payroll_lines=lines_df(spark, SALARIES, "payroll/d/salary.txt"))
     got = payroll.salary_secondary_sort_job(spark, data, output=str(tmp_path / "s"))
     assert [tuple(r) for r in got.collect()] == [
-        ("socrates", 29, 40000), ("white", 30, 29000), ("green", 19, 10000), ("ketty", 22, 9000),
-        ("tom", 20, 8000), ("nancy", 22, 8000)]
+        ("omar", 33, 7100), ("lew", 58, 7100), ("quin", 27, 5200), ("abe", 41, 5200)]
 
 
 def test_salary_job_fails_and_quarantine_sets_aside(spark, tmp_path):
@@ -110,16 +115,15 @@ def test_salary_job_fails_and_quarantine_sets_aside(spark, tmp_path):
         payroll.salary_secondary_sort_job(spark, data, output=str(tmp_path / "s"))
     out = str(tmp_path / "q")
     got = payroll.salary_sort_quarantine(spark, data, output=out)
-    assert got.count() == 6
+    assert got.count() == 4
     assert spark.read.parquet(f"{out}/quarantine").count() == 5
 
 
 def test_salary_total_order_positions(spark, tmp_path):
-    rows = SALARIES + ["green\t19\t10000", "Kalo\t22\t9000"]
+    rows = SALARIES + ["omar\t33\t7100", "Zed\t27\t5200"]
     data = _dataset(spark, tmp_path, payroll_lines=lines_df(spark, rows, "payroll/d/salary.txt"))
     got = [(r.position, r.name) for r in payroll.salary_total_order(spark, data).orderBy("position").collect()]
-    assert got == [(1, "socrates"), (2, "white"), (3, "green"), (4, "green"), (5, "stone"),
-                   (6, "Kalo"), (7, "ketty"), (8, "tom"), (9, "nancy")]
+    assert got == [(1, "omar"), (2, "omar"), (3, "pia"), (4, "lew"), (5, "Zed"), (6, "quin"), (7, "abe"), (8, "ines")]
 
 
 # ------------------------------------------------------------------ orders
@@ -128,17 +132,13 @@ def _order_line(user, day, price, qty, title="标题 Selpajor", product="8000000
     return f"{user}\t{day} 10:00:00.000\t{title}\t{price}\t{qty}\t{product}"
 
 
+# Each user and month tests a rule: ties, a lone order, totals that differ by quantity only.
 ORDER_CASES = {
-    ("u1", "2014-12"): [("19.8", 2), ("19.6", 2), ("20", 2), ("9.9", 1), ("19.4", 2), ("19.98", 2), ("19.6", 2)],
-    ("u2", "2014-11"): [("19.8", 2)],
-    ("u2", "2014-12"): [("19.8", 2), ("12.89", 1), ("39.6", 4)],
-    ("u3", "2014-11"): [("9.9", 1), ("59.8", 2), ("99", 1)],
-    ("u3", "2014-12"): [("33.6", 2), ("19.4", 2), ("36", 1)],
-    ("u4", "2014-10"): [("48.9", 1)],
-    ("u4", "2014-11"): [("63", 1)],
-    ("u4", "2014-12"): [("19.6", 2), ("19.78", 2), ("9.9", 1), ("48.9", 1)],
-    ("u5", "2014-12"): [("9.9", 1), ("12", 2), ("18.8", 1)],
-    ("u5", "2015-01"): [("10", 1), ("5", 2), ("2.5", 4)],
+    ("anna", "2015-02"): [("7.5", 4), ("30", 1), ("3", 10)],
+    ("anna", "2014-10"): [("0.25", 3)],
+    ("bert", "2014-11"): [("120.25", 1), ("60.5", 2), ("1.5", 7)],
+    ("bert", "2014-12"): [("8", 1), ("9", 1)],
+    ("cora", "2014-09"): [("5.5", 2), ("11", 1), ("4.4", 2)],
 }
 
 
@@ -153,23 +153,22 @@ def _order_lines(extra=()):
 def test_monthly_top_orders(spark, tmp_path):
     # Made-up corrupted order lines for the test.
     extra = [
-        "u6\t2014-12-01 10:00:00.000\tt\t1\t1",  # 5 fields: dropped
-        _order_line("u6", "2014-02-30", "5", 1),  # clamps to 28 February
-        "u6\t2014-12-32 10:00:00.000\tt\t9\t1\tp",  # bad date: dropped
-        "u6\t2014-12-40 10:00:00.000\tt\tN/A\t1\tp",  # bad date and bad price: dropped
+        "dora\t2014-12-01 10:00:00.000\tt\t1\t1",  # 5 fields: dropped
+        _order_line("dora", "2014-02-30", "5", 1),  # clamps to 28 February
+        "dora\t2014-12-32 10:00:00.000\tt\t9\t1\tp",  # bad date: dropped
+        "dora\t2014-12-40 10:00:00.000\tt\tN/A\t1\tp",  # bad date and bad price: dropped
     ]
     data = _dataset(spark, tmp_path, order_log=lines_df(spark, _order_lines(extra), "orders/201412/o.csv"))
     got = orders.monthly_top_orders_job(spark, data, output=str(tmp_path / "top"))
     top = {(r.user_id, r.year_month, r["rank"]): r.total for r in got.collect()}
-    assert len(top) == 18
-    assert top[("u1", "201412", 1)] == 40.0 and top[("u1", "201412", 2)] == 39.96
-    assert top[("u2", "201412", 1)] == 158.4 and top[("u4", "201410", 1)] == 48.9
-    assert ("u4", "201410", 2) not in top
-    # A three-way tie for first gives two rows, both with the tied total.
-    assert top[("u5", "20151", 1)] == top[("u5", "20151", 2)] == 10.0
-    assert top[("u6", "20142", 1)] == 5.0
+    assert len(top) == 10
+    assert top[("bert", "201411", 1)] == 121.0 and top[("bert", "201411", 2)] == 120.25
+    assert top[("anna", "201410", 1)] == 0.75 and ("anna", "201410", 2) not in top
+    # A tie for first gives two rows, both with the tied total.
+    assert top[("anna", "20152", 1)] == top[("anna", "20152", 2)] == 30.0
+    assert top[("dora", "20142", 1)] == 5.0
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(str(tmp_path / "top" / "part-*"))))
-    assert text.splitlines()[:2] == ["u1 201412\t40.0", "u1 201412\t39.96"]
+    assert text.splitlines()[:2] == ["anna 201410\t0.75", "anna 20152\t30.0"]
 
 
 def test_monthly_top_orders_job_fails_on_bad_price(spark, tmp_path):
@@ -179,7 +178,7 @@ def test_monthly_top_orders_job_fails_on_bad_price(spark, tmp_path):
         orders.monthly_top_orders_job(spark, data, output=str(tmp_path / "top"))
     out = str(tmp_path / "q")
     got = orders.monthly_top_orders_quarantine(spark, data, output=out)
-    assert got.count() == 17
+    assert got.count() == 9
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
 
 
@@ -338,12 +337,12 @@ def test_score_partition_repair(spark, tmp_path):
 
 def test_cells_sample(spark, tmp_path):
     t0 = dt.datetime(2014, 9, 1)
-    puts = [("rk001", "col1", "oid", t0, 1, "order071701"),
-            ("rk001", "col2", "proid", t0 + dt.timedelta(seconds=1), 2, "pid00ab"),
-            ("rk001", "col1", "oid", t0 + dt.timedelta(seconds=2), 3, "order071702"),
-            ("rk001", "col1", "oid", t0 + dt.timedelta(seconds=3), 4, "order071703"),
-            ("rk001", "col1", "oid", t0 + dt.timedelta(seconds=4), 5, "order071704"),
-            ("rk001", "col2", "proid", t0 + dt.timedelta(seconds=1), 6, "pid00ac"),
+    puts = [("rk001", "col1", "oid", t0, 1, "first"),
+            ("rk001", "col2", "proid", t0 + dt.timedelta(seconds=1), 2, "lamp"),
+            ("rk001", "col1", "oid", t0 + dt.timedelta(seconds=2), 3, "second"),
+            ("rk001", "col1", "oid", t0 + dt.timedelta(seconds=3), 4, "third"),
+            ("rk001", "col1", "oid", t0 + dt.timedelta(seconds=4), 5, "fourth"),
+            ("rk001", "col2", "proid", t0 + dt.timedelta(seconds=1), 6, "chair"),
             ("rk001", "col3", "oid", t0, 7, "x"), ("rk002", "col1", "oid", t0, 8, ""),
             ("rk002", "col1", "OID", t0, 9, "y")]
     df = spark.createDataFrame(puts, "row_key string, family string, qualifier string, ts timestamp_ntz, seq bigint, value string")
@@ -354,19 +353,59 @@ def test_cells_sample(spark, tmp_path):
     assert kept == [("rk001", "oid", 3, 3), ("rk001", "oid", 4, 2), ("rk001", "oid", 5, 1),
                     ("rk001", "proid", 6, 1), ("rk002", "OID", 9, 1), ("rk002", "oid", 8, 1)]
     got = cells.cell_versions_get_job(spark, data, row_key="rk001", output=str(tmp_path / "g"))
-    assert [r.value for r in got.orderBy("version").collect()] == ["order071704", "order071703"]
+    assert [r.value for r in got.orderBy("version").collect()] == ["fourth", "third"]
     wide = {r.row_key: (r.oid, r.proid) for r in cells.cells_latest_wide(spark, data).collect()}
-    assert wide == {"rk001": ("order071704", "pid00ac"), "rk002": ("", None)}
+    assert wide == {"rk001": ("fourth", "chair"), "rk002": ("", None)}
     with pytest.raises(PySparkException):
         cells.cell_table_export_job(spark, data, output=str(tmp_path / "e"))
     out = str(tmp_path / "s")
     exported = [tuple(r) for r in cells.cell_table_export_skip_missing(spark, data, output=out).collect()]
-    assert exported == [("rk001", "order071704", "pid00ac")]
+    assert exported == [("rk001", "fourth", "chair")]
     files = glob.glob(f"{out}/export/part-*")
-    assert len(files) == 1 and open(files[0], encoding="utf-8").read() == "rk001\torder071704\tpid00ac\n"
+    assert len(files) == 1 and open(files[0], encoding="utf-8").read() == "rk001\tfourth\tchair\n"
     assert spark.read.json(f"{out}/_skipped").first().value == 1
     rejected = [tuple(r) for r in cells.cell_put_rejections(spark, data).collect()]
     assert rejected == [("col3", 1, 1, 7, 7)]
-    merged = _rows(cells.cells_incremental_merge(spark, data, location=str(tmp_path / "m"), days_per_commit=1),
+    merged = _rows(cells.cells_incremental_merge(spark, data, location=str(tmp_path / "m")),
                    "row_key", "qualifier", "seq")
     assert merged == sorted((k[0], k[1], k[2]) for k in kept)
+
+
+def test_strict_jobs_on_good_lines(spark, tmp_path):
+    lines = lines_df(spark, ["t\tu1\tq", "t\tu2", "t\tu1\tq\t1\t1\tx"], "searchlog/20140901/a.log")
+    t0 = dt.datetime(2014, 9, 1)
+    puts = [("k2", "col1", "oid", t0, 1, "a"), ("k2", "col2", "proid", t0, 2, "b"),
+            ("k1", "col1", "oid", t0, 3, "c"), ("k1", "col2", "proid", t0, 4, "d")]
+    data = _dataset(
+        spark, tmp_path, search_log=lines,
+        cell_puts=spark.createDataFrame(puts, "row_key string, family string, qualifier string, ts timestamp_ntz, seq bigint, value string"),
+        family_specs=spark.createDataFrame([("col1", 3), ("col2", 1)], "family string, max_versions int"))
+    assert _rows(search_log.searches_per_user_raw(spark, data), "user_id", "lines") == [("u1", 2), ("u2", 1)]
+    out = str(tmp_path / "e")
+    assert cells.cell_table_export_job(spark, data, output=out).count() == 2
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{out}/part-*") + glob.glob(f"{out}/*/part-*")))
+    assert text == "k1\tc\td\nk2\ta\tb\n"
+
+
+def test_large_and_fine_prices_count(spark, tmp_path):
+    lines = [_order_line("u1", "2014-12-01", "123456789012345678901234567890", 1), _order_line("u2", "2014-12-01", "0.00000012", 3)]
+    data = _dataset(spark, tmp_path, order_log=lines_df(spark, lines, "orders/201412/o.csv"))
+    spend = dict(_rows(orders.user_monthly_spend(spark, data), "user_id", "spend"))
+    assert spend == {"u1": 123456789012345678901234567890.0, "u2": 0.00000036}
+
+
+def test_sample_does_not_depend_on_partitions(spark, tmp_path):
+    lines = lines_df(spark, [f"t\tu{i}\tq\t1\t1\tx" for i in range(3000)], "searchlog/20140901/a.log")
+    samples = []
+    for n in (4, 8):
+        data = _dataset(spark, tmp_path / str(n), search_log=lines.repartition(n))
+        samples.append(_rows(search_log.search_log_sample(spark, data, fraction=0.1), "byte_offset"))
+    assert samples[0] == samples[1] and 200 < len(samples[0]) < 400
+
+
+def test_sessions_end_after_half_an_hour(spark, tmp_path):
+    times = ["10:00:00", "10:29:59", "10:59:59", "11:00:00"]
+    lines = [f"2014-09-01 {t}\tu1\tq{i}\t1\t1\tx" for i, t in enumerate(times)]
+    data = _dataset(spark, tmp_path, search_log=lines_df(spark, lines, "searchlog/20140901/a.log"))
+    assert _rows(search_log.search_sessions_per_user(spark, data), "session", "searches", "first_query", "last_query") == [
+        (1, 2, "q0", "q1"), (2, 2, "q2", "q3")]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
 
-from conftest import write_table
+from line_tables import lines_df, write_table
 from quarry.operators.cells import CELL_COLUMNS, compact
-from quarry.operators.upsert import VersionedTable
-from quarry.plans import cells
+from quarry.operators.upsert import DeltaTable
+from quarry.plans import cells, ratings
+from quarry.sinks.tables import partitioned_bucketed_table
+from quarry.streaming.jobs import top_orders
 
 SCHEMA = "row_key string, family string, qualifier string, ts timestamp_ntz, seq bigint, value string"
 
@@ -28,59 +31,63 @@ def _key(rows):
     return sorted(tuple(r[c] for c in CELL_COLUMNS) for r in rows)
 
 
-def test_cell_batches_in_any_order_equal_one_shot(spark, tmp_path):
-    rows = _puts()
-    puts = spark.createDataFrame(rows, SCHEMA)
-    specs = spark.createDataFrame([("col1", 3), ("col2", 1)], "family string, max_versions int")
-    expected = _key(compact(puts, specs).collect())
-    days = sorted({r[3].date() for r in rows})
-    random.Random(2).shuffle(days)
-    store = VersionedTable(spark, str(tmp_path / "store"), key=["row_key", "family", "qualifier", "ts"])
-    for day in days:
-        batch = spark.createDataFrame([r for r in rows if r[3].date() == day], SCHEMA)
-        store.merge(batch, lambda both: compact(both.select(*CELL_COLUMNS), specs).select(*CELL_COLUMNS),
-                    batch_id=day.isoformat())
-    assert _key(store.read().collect()) == expected
-    # A batch applied twice is skipped.
-    again = spark.createDataFrame([r for r in rows if r[3].date() == days[0]], SCHEMA)
-    assert not store.merge(again, lambda both: both, batch_id=days[0].isoformat())
-    assert _key(store.read().collect()) == expected
-
-
-def test_incremental_merge_rerun_is_a_no_op(spark, tmp_path):
-    rows = _puts(120)
-    data = tmp_path / "d"
-    write_table(spark, spark.createDataFrame(rows, SCHEMA), data, "cell_puts")
-    write_table(spark, spark.createDataFrame([("col1", 3), ("col2", 1)], "family string, max_versions int"),
-                data, "family_specs")
-    loc = str(tmp_path / "m")
-    first = _key(cells.cells_incremental_merge(spark, str(data), location=loc, days_per_commit=2).collect())
-    versions = VersionedTable(spark, loc, key=[]).version()
-    second = _key(cells.cells_incremental_merge(spark, str(data), location=loc, days_per_commit=2).collect())
-    assert first == second
-    assert VersionedTable(spark, loc, key=[]).version() == versions
-    one_shot = _key(cells.cells_retain_compaction(spark, str(data), output=str(tmp_path / "c")).collect())
-    assert first == one_shot
-
-
-def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
-    import glob
-
-    from pyspark.sql import functions as F
-
-    from quarry.operators.upsert import BucketedTable
-    store = BucketedTable(spark, str(tmp_path / "state"), key=["k"], buckets=8)
-
-    def latest(df):
-        return df.groupBy("k").agg(F.max_by("v", "b").alias("v"), F.max("b").alias("b"))
-
-    first = spark.createDataFrame([(f"k{i}", i, 0) for i in range(200)], "k string, v bigint, b bigint")
-    store.merge(first, latest, batch_id="0")
-    before = {p: open(p, "rb").read() for p in glob.glob(str(tmp_path / "state" / "data" / "bucket=*" / "*.parquet"))}
-    store.merge(spark.createDataFrame([("k7", 700, 1)], "k string, v bigint, b bigint"), latest, batch_id="1")
-    after = {p: open(p, "rb").read() for p in glob.glob(str(tmp_path / "state" / "data" / "bucket=*" / "*.parquet"))}
-    changed_dirs = {p.split("/")[-2] for p in set(before) ^ set(after)}
-    assert len(changed_dirs) == 1
-    got = dict((r.k, r.v) for r in store.read().collect())
-    assert len(got) == 200 and got["k7"] == 700 and got["k8"] == 8
-    assert not store.merge(spark.createDataFrame([("k7", 1, 2)], "k string, v bigint, b bigint"), latest, batch_id="1")
+SPECS = [("col1", 3), ("col2", 1)]
+
+
+def _cell_data(spark, folder, rows):
+    write_table(spark, spark.createDataFrame(rows, SCHEMA), folder, "cell_puts")
+    write_table(spark, spark.createDataFrame(SPECS, "family string, max_versions int"), folder, "family_specs")
+    return str(folder)
+
+
+def _merge(spark, folder, location):
+    return _key(cells.cells_incremental_merge(spark, folder, location=location).collect())
+
+
+def test_cell_batches_take_late_puts_and_rerun_without_change(spark, tmp_path):
+    rows, loc = _puts(), str(tmp_path / "m")
+    specs = spark.createDataFrame(SPECS, "family string, max_versions int")
+    for n in (120, 300):  # The second run finds new puts on days that the first has applied.
+        expected = _key(compact(spark.createDataFrame(rows[:n], SCHEMA), specs).collect())
+        data = _cell_data(spark, tmp_path / str(n), rows[:n])
+        assert _merge(spark, data, loc) == expected
+        batches = DeltaTable(spark, f"{loc}/cells").batches()
+        assert _merge(spark, data, loc) == expected
+        assert DeltaTable(spark, f"{loc}/cells").batches() == batches
+
+
+def test_ratings_of_new_files_are_merged(spark, tmp_path):
+    line = '{"movie":"1","rate":"%d","timeStamp":"%d","uid":"%d"}'
+    loc, got = str(tmp_path / "r"), []
+    files = [lines_df(spark, [line % (i, 978300760 + i, uid) for uid in (1, i + 2)], f"ratings_raw/u/{i}.json") for i in range(2)]
+    for n in (1, 2, 2):
+        rows = files[0] if n == 1 else files[0].union(files[1])
+        write_table(spark, rows.withColumnRenamed("line", "data"), tmp_path / "d", "rating_json")
+        found = ratings.rating_upsert_latest(spark, str(tmp_path / "d"), location=loc).collect()
+        got.append(sorted((r.uid, r.rate) for r in found))
+    assert got == [[("1", 0), ("2", 0)], [("1", 1), ("2", 0), ("3", 1)], [("1", 1), ("2", 0), ("3", 1)]]
+    assert len(DeltaTable(spark, f"{loc}/ratings").batches()) == 2
+
+
+def test_delta_table_replays_and_folds(spark, tmp_path):
+    table = DeltaTable(spark, str(tmp_path / "t"))
+    assert table.read() is None
+    totals = lambda *rows: spark.createDataFrame(rows, "user_id string, year_month string, total double")
+    top = lambda rows: top_orders(rows).select("user_id", "year_month", "total")
+    table.write(totals(("u", "201412", 100.0), ("u", "201412", 50.0)), "0")
+    table.write(totals(("u", "201412", 100.0), ("u", "201412", 50.0)), "0")  # the same batch after a stop
+    assert sorted(r.total for r in top(table.read()).collect()) == [50.0, 100.0]
+    before = set(glob.glob(str(tmp_path / "t" / "g0" / "*" / "*.parquet")))
+    table.write(totals(("u", "201412", 70.0)), "1")
+    assert before < set(glob.glob(str(tmp_path / "t" / "g0" / "*" / "*.parquet")))
+    table.compact_if_many(top, most=1)
+    assert table.generation() == 1 and table.batches() == ["base"]
+    table.write(totals(("v", "20151", 1.0)), "2")
+    assert sorted(r.total for r in top(table.read()).collect()) == [1.0, 70.0, 100.0]
+
+
+def test_one_file_per_bucket_and_year(spark, tmp_path):
+    rows = spark.range(400).selectExpr("cast(id % 40 as string) uid", "cast(2000 + id % 2 as string) year").repartition(8)
+    partitioned_bucketed_table(rows, "bucket_files_test", ["year"], "uid", 3, str(tmp_path / "b"))
+    for year in ("2000", "2001"):
+        assert len(glob.glob(str(tmp_path / "b" / f"year={year}" / "*.parquet"))) == 3

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df, write_table
+from line_tables import lines_df, write_table
 from quarry.operators.cleaning import clean_by_field_count
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.sketches import frequent_items
@@ -100,13 +100,13 @@ def test_frequent_items_bounds(spark):
     df = spark.createDataFrame([(i,) for i in items], "q string").repartition(4)
     exact = Counter(items)
     n = len(items)
-    got = {r.item: r.estimate for r in frequent_items(df, "q", 0.001, k=200).collect()}
+    got = {r.item: r.estimate for r in frequent_items(df, "q", 0.001).collect()}
     for item, c in exact.items():
         if c >= 0.001 * n:
             assert item in got
     for item, est in got.items():
-        assert exact[item] >= (0.001 - 1 / 201) * n
-        assert exact[item] - n / 201 <= est <= exact[item]
+        assert exact[item] >= 0.0009 * n
+        assert abs(est - exact[item]) <= 0.0001 * n
 
 
 def test_sample_reproducible_and_bounded(spark, tmp_path):

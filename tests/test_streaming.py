@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from line_tables import lines_df
 from quarry.plans import scores
 from quarry.streaming import jobs
 

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from conftest import lines_df
+from line_tables import lines_df
 from quarry.operators.parsing import scan_delimited
 from quarry.operators.udfs import flat_map_rows, parse_rating_record, reduce_groups
 
