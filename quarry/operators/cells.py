@@ -118,3 +118,16 @@ def cells_put(cells: DataFrame, puts: DataFrame, specs: DataFrame) -> DataFrame:
     """
     both = cells.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS))
     return compact(both, specs)
+
+
+def mark_deleted(versions: DataFrame, markers: DataFrame, max_cap: int) -> DataFrame:
+    """``versions`` (with ``max_versions``) with ``visible``: whether an ordinary read shows them.
+
+    A marker deletes the versions of its cell at or before its ``ts``; of the others, the newest up
+    to the cap are visible.  Only one row per cell is joined back, so a hot cell stays spread out.
+    """
+    last = markers.groupBy(*CELL).agg(F.max("ts").alias("__deleted"))
+    live = versions.join(last, CELL, "left").where(F.col("__deleted").isNull() | (F.col("ts") > F.col("__deleted")))
+    oldest = retain_versions(live, F.col("max_versions"), max_cap).groupBy(*CELL).agg(F.min("ts").alias("__oldest"))
+    return (versions.join(oldest, CELL, "left")
+            .withColumn("visible", F.coalesce(F.col("ts") >= F.col("__oldest"), F.lit(False))).drop("__oldest"))

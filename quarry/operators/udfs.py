@@ -75,7 +75,7 @@ def parse_rating_record(data: str | None) -> tuple[int | None, int | None, int |
     if data is None:
         return None, None, None, None
     try:
-        doc, _ = json.JSONDecoder().raw_decode(data.lstrip(" \t\r\n"))
+        doc = json.loads(data)
     except ValueError:
         return None, None, None, None
     if not isinstance(doc, dict):

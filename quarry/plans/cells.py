@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import share_of_total
-from quarry.operators.cells import (CELL_COLUMNS, accepted_puts, compact, get_versions,
-                                    key_range_id, latest_values, max_cap, rejected_puts,
-                                    retain_versions)
+from quarry.operators.cells import (CELL_COLUMNS, VERSION, accepted_puts, compact, get_versions,
+                                    key_range_id, latest_values, mark_deleted, max_cap,
+                                    rejected_puts, retain_versions, version_winners)
 from quarry.operators.layout import key_range_layout as key_range_layout_op
 from quarry.operators.layout import range_load
 from quarry.operators.lookup import bounded_broadcast
@@ -365,3 +365,30 @@ SELECT row_key, p.family, qualifier, CAST(count(DISTINCT ts) AS BIGINT) AS writt
        CAST(greatest(count(DISTINCT ts) - any_value(max_versions), 0) AS BIGINT) AS discarded
 FROM cell_puts p JOIN family_specs s ON s.family = p.family GROUP BY row_key, p.family, qualifier
 """
+
+
+def cell_raw_read_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every stored version and delete marker, and whether an ordinary read shows it.
+
+    Puts and markers of undeclared families are left out and counted beside the output.
+    """
+    out = output or new_location(spark, "cells-raw")
+    puts, markers, specs = _puts(spark, data_dir), read_table(spark, data_dir, "cell_deletes"), _specs(spark, data_dir)
+    for name, rows in (("puts", puts), ("markers", markers)):
+        _write_counter(spark, f"{out}/_rejected_{name}", f"rejected_{name}", rejected_puts(rows, specs).agg(F.count(F.lit(1)).alias("n")))
+    known = markers.join(bounded_broadcast(specs.select("family")), "family").select(*VERSION).distinct()
+    versions = version_winners(accepted_puts(puts, specs), extra=["max_versions"])
+    shown = mark_deleted(versions, known, max_cap(specs)).select(*VERSION, F.lit("put").alias("kind"), "value", "visible")
+    deleted = known.select(*VERSION, F.lit("delete").alias("kind"), F.lit(None).cast("string").alias("value"), F.lit(False).alias("visible"))
+    shown.unionByName(deleted).write.mode("errorifexists").parquet(f"{out}/cells")
+    return spark.read.parquet(f"{out}/cells")
+
+
+CELL_RAW_READ_JOB_SQL = CELLS_CTE + """
+, d AS (SELECT DISTINCT row_key, family, qualifier, ts FROM cell_deletes WHERE family IN (SELECT family FROM family_specs)),
+w AS (SELECT win.*, EXISTS (SELECT 1 FROM d WHERE d.row_key = win.row_key AND d.family = win.family
+                              AND d.qualifier = win.qualifier AND d.ts >= win.ts) AS gone FROM win)
+SELECT row_key, family, qualifier, ts, 'put' AS kind, value,
+       NOT gone AND row_number() OVER (PARTITION BY row_key, family, qualifier, gone ORDER BY ts DESC) <= cap AS visible FROM w
+UNION ALL SELECT row_key, family, qualifier, ts, 'delete', NULL, false FROM d
+"""

@@ -8,7 +8,7 @@ decimals and reported as double.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import string_shard
@@ -16,7 +16,7 @@ from quarry.functions.text import decimal_value
 from quarry.functions.time import month_label
 from quarry.operators.parsing import ORDER_COLUMNS, order_fields, revenue, typed_orders, valid_orders
 from quarry.operators.ranking import top_n_per_group
-from quarry.operators.sorting import number_rows
+from quarry.operators.sorting import freeze, number_rows
 from quarry.session import new_location
 from quarry.sinks.text import read_lines_back
 from quarry.sources.tables import read_lines
@@ -125,13 +125,11 @@ def monthly_top_orders_quarantine(spark: SparkSession, data_dir: str, output: st
     parsed = order_fields(_orders(spark, data_dir))
     bad = F.col("reason") == "bad_number"
     kept = parsed.select("src_file", "byte_offset", F.when(bad, F.col("line")).alias("line"),
-                         "reason", "user_id", "order_time", "unit_price", "quantity", "price_dec").persist()
-    try:
-        kept.where(bad).select("src_file", "byte_offset", "line") \
-            .write.mode("errorifexists").parquet(f"{out}/quarantine")
-        _top_orders_text(_top_of(valid_orders(kept))).write.mode("errorifexists").text(f"{out}/top")
-    finally:
-        kept.unpersist()
+                         "reason", "user_id", "order_time", "unit_price", "quantity", "price_dec")
+    kept = freeze(kept, "parsed-orders")
+    kept.where(bad).select("src_file", "byte_offset", "line") \
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
+    _top_orders_text(_top_of(valid_orders(kept))).write.mode("errorifexists").text(f"{out}/top")
     return _read_top_orders(spark, f"{out}/top")
 
 
@@ -350,3 +348,49 @@ SELECT strftime(b.m, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS buyers, CAST
        count(p.m) / count(*) AS share
 FROM b LEFT JOIN b p ON p.user_id = b.user_id AND p.m = b.m - INTERVAL 1 MONTH GROUP BY b.m
 """
+
+
+def order_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first orders, how many of its users buy in that and each later month."""
+    month = (F.year("order_time") * 12 + F.month("order_time") - 1).alias("m")
+    bought = typed_orders(_orders(spark, data_dir)).select("user_id", month).distinct()
+    first = bought.groupBy("user_id").agg(F.min("m").alias("cohort"))
+    users = bought.join(first, "user_id").groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_after")).agg(
+        F.count(F.lit(1)).alias("users"))
+    # One row per pair of months is left here.
+    all_users = F.max(F.when(F.col("months_after") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    label = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    return users.select(label.alias("cohort"), "months_after", "users", (F.col("users") / all_users).alias("share"))
+
+
+ORDER_COHORT_RETENTION_SQL = ORDER_VALID_CTE + """
+, b AS (SELECT DISTINCT user_id, date_trunc('month', order_time) AS m FROM orders),
+f AS (SELECT user_id, min(m) AS c FROM b GROUP BY user_id),
+g AS (SELECT c, datediff('month', c, m) AS n, count(*) AS users FROM b JOIN f USING (user_id) GROUP BY ALL)
+SELECT strftime(g.c, '%Y-%m') AS cohort, CAST(n AS INTEGER) AS months_after, CAST(users AS BIGINT) AS users,
+       users / (SELECT count(*) FROM f WHERE f.c = g.c) AS share
+FROM g
+"""
+
+
+def order_warehouse_layers_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Order lines through three stored layers: ``raw`` (unchanged), ``clean`` (typed valid orders,
+    equal lines once) and ``report`` (a profile of each customer), which is returned."""
+    out = output or new_location(spark, "order-layers")
+    _orders(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/raw")
+    once = spark.read.parquet(f"{out}/raw").groupBy("line").agg(F.min(F.struct("src_file", "byte_offset")).alias("at"))
+    clean = typed_orders(once.select("at.src_file", "at.byte_offset", "line")).select(*ORDER_COLUMNS, "amount")
+    clean.write.mode("errorifexists").parquet(f"{out}/clean")
+    profile = spark.read.parquet(f"{out}/clean").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("product_id").alias("products"), revenue().alias("spend"),
+        F.min("order_time").alias("first_order"), F.max("order_time").alias("last_order"))
+    profile.write.mode("errorifexists").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+ORDER_WAREHOUSE_LAYERS_JOB_SQL = ORDER_VALID_CTE + """
+, u AS (SELECT DISTINCT line, user_id, product_id, order_time, price_dec, quantity FROM orders)
+SELECT user_id, CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT product_id) AS BIGINT) AS products,
+       CAST(sum(price_dec * quantity) AS DOUBLE) AS spend, min(order_time) AS first_order, max(order_time) AS last_order
+FROM u GROUP BY user_id
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.parsing import payroll_fields, scan_delimited
-from quarry.operators.sorting import number_rows, secondary_sort_distinct
+from quarry.operators.sorting import freeze, number_rows, secondary_sort_distinct
 from quarry.session import new_location
 from quarry.sinks.text import read_lines_back
 from quarry.sources.tables import read_lines
@@ -70,14 +70,12 @@ def salary_sort_quarantine(spark: SparkSession, data_dir: str, output: str | Non
     parsed = _payroll(spark, data_dir)
     # One parse for both outputs; the raw line is kept only for the rows set aside.
     rows = parsed.select("src_file", "byte_offset", F.when(~F.col("good"), F.col("line")).alias("line"),
-                         "name", "age", "salary", "good").persist()
-    try:
-        rows.where(~F.col("good")).select("src_file", "byte_offset", "line") \
-            .write.mode("errorifexists").parquet(f"{out}/quarantine")
-        distinct = secondary_sort_distinct(rows.where("good"), ["salary", "age"], "name", salary_order())
-        _salary_text(distinct).write.mode("errorifexists").text(f"{out}/sorted")
-    finally:
-        rows.unpersist()
+                         "name", "age", "salary", "good")
+    rows = freeze(rows, "parsed-salaries")
+    rows.where(~F.col("good")).select("src_file", "byte_offset", "line") \
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
+    distinct = secondary_sort_distinct(rows.where("good"), ["salary", "age"], "name", salary_order())
+    _salary_text(distinct).write.mode("errorifexists").text(f"{out}/sorted")
     return _read_salary_text(spark, f"{out}/sorted")
 
 

@@ -16,7 +16,7 @@ from quarry.functions.time import search_time
 from quarry.operators.aggregates import merge_partial_aggregates as merge_partial_aggregates_op
 from quarry.operators.aggregates import share_of_total
 from quarry.operators.cleaning import count_malformed, observed_clean
-from quarry.operators.parsing import clean_searches, search_fields, typed_searches
+from quarry.operators.parsing import SEARCH_DAY_PATTERN, clean_searches, search_fields, typed_searches
 from quarry.operators.ranking import top_k, top_n_per_group
 from quarry.operators.sketches import frequent_items
 from quarry.session import new_location
@@ -424,3 +424,31 @@ def search_sessions_per_user(spark: SparkSession, data_dir: str, gap_minutes: in
         F.min(place).alias("a"), F.max(place).alias("z"), F.count(F.lit(1)).alias("searches")).select(
         "user_id", "session", F.col("a.event_time").alias("start_time"), F.col("z.event_time").alias("end_time"),
         "searches", F.col("a.query").alias("first_query"), F.col("z.query").alias("last_query"))
+
+
+def trending_queries_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` queries of each log day whose searches rose most against the day before.
+
+    Days without any line on the day before are left out.
+    """
+    lines = _search(spark, data_dir)
+    next_day = F.date_format(F.date_add(F.try_to_timestamp("day", F.lit("yyyyMMdd")).cast("date"), 1), "yyyyMMdd").alias("day")
+    days = lines.select(F.regexp_extract("src_file", SEARCH_DAY_PATTERN, 1).alias("day")).distinct().select(next_day)
+    counts = clean_searches(lines).where(F.col("query") != "").groupBy("day", "query").agg(F.count(F.lit(1)).alias("searches"))
+    before = counts.select(next_day, "query", F.col("searches").alias("previous"))
+    rise = (counts.join(before, ["day", "query"], "left").join(days, "day", "left_semi")
+            .withColumn("previous", F.coalesce("previous", F.lit(0).cast("bigint")))
+            .withColumn("rise", F.col("searches") - F.col("previous")).where("rise > 0"))
+    best = top_n_per_group(rise, ["day"], [F.desc("rise"), F.asc("query")], k)
+    return best.select("day", F.col("rank").cast("int"), "query", "searches", "previous", "rise")
+
+
+TRENDING_QUERIES_PER_DAY_SQL = SEARCH_CLEAN_CTE + """
+, counts AS (SELECT day, query, count(*) AS n FROM clean WHERE query <> '' GROUP BY ALL),
+days AS (SELECT DISTINCT day, strftime(try_strptime(day, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d') AS before FROM split),
+r AS (SELECT c.day, c.query, c.n, coalesce(p.n, 0) AS p FROM counts c JOIN days d ON d.day = c.day
+      LEFT JOIN counts p ON p.day = d.before AND p.query = c.query WHERE d.before IN (SELECT day FROM days))
+SELECT day, CAST(rank AS INTEGER) AS rank, query, CAST(n AS BIGINT) AS searches, CAST(p AS BIGINT) AS previous,
+       CAST(n - p AS BIGINT) AS rise
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n - p DESC, query) AS rank FROM r WHERE n > p) WHERE rank <= 10
+"""

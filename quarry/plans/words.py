@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import text_shard
+from quarry.functions.text import java_split
 from quarry.operators.aggregates import tokenize, word_count
 from quarry.operators.layout import routed_word_count
 from quarry.operators.ranking import top_k
@@ -180,3 +181,20 @@ SELECT CAST(s.shard AS INTEGER) AS shard, CAST(coalesce(a.words, 0) AS BIGINT) A
        CAST(coalesce(a.tokens, 0) AS BIGINT) AS tokens, a.top_word, CAST(a.top_count AS BIGINT) AS top_count
 FROM spine s LEFT JOIN agg a ON s.shard = a.shard
 """
+
+
+def word_inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each '#'-separated word, the files that hold it, how often, and the first line with it."""
+    tokens = _words(spark, data_dir).select(F.explode(java_split("line", "#")).alias("word"), "src_file", "byte_offset")
+    held = tokens.where(F.col("word") != "").groupBy("word", "src_file").agg(
+        F.count(F.lit(1)).alias("count"), F.min("byte_offset").alias("first_offset"))
+    return held.join(held.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word")
+
+
+WORD_INVERTED_INDEX_SQL = r"""
+WITH t AS (SELECT src_file, byte_offset, unnest(string_split(line, '#')) AS word FROM word_lines),
+h AS (SELECT word, src_file, count(*) AS n, min(byte_offset) AS o FROM t WHERE word <> '' GROUP BY ALL)
+SELECT word, src_file, CAST(n AS BIGINT) AS count, o AS first_offset,
+       CAST(count(*) OVER (PARTITION BY word) AS BIGINT) AS files
+FROM h
+"""

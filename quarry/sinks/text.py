@@ -23,8 +23,8 @@ def write_single_sorted_file(lines: DataFrame, path: str, mode: str = "errorifex
                              col: str = "line") -> None:
     """Write distinct lines as one text file, sorted by the line's bytes.
 
-    The sort itself is a distributed range sort; only the final, already sorted rows are
-    funnelled into the single output file, as the output format demands.
+    One file means one writing task.  It sorts the key ranges one after another, so it never holds
+    more than one of them; the lines are made distinct by many tasks before.
     """
     ordered = lines.select(F.col(col).alias("value")).distinct().orderBy("value")
     ordered.coalesce(1).write.mode(mode).option("lineSep", "\n").text(path)

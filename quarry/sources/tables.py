@@ -15,6 +15,7 @@ LINE_SCHEMA = "src_file string, byte_offset bigint, line string"
 JSON_LINE_SCHEMA = "src_file string, byte_offset bigint, data string"
 CELL_PUT_SCHEMA = ("row_key string, family string, qualifier string, ts timestamp_ntz, "
                    "seq bigint, value string")
+CELL_DELETE_SCHEMA = "row_key string, family string, qualifier string, ts timestamp_ntz, marker_id bigint"
 FAMILY_SPEC_SCHEMA = "family string, max_versions int"
 WORD_ROUTE_SCHEMA = "word string, shard int"
 
@@ -28,6 +29,7 @@ _SCHEMAS = {
     "score_files": LINE_SCHEMA,
     "rating_json": JSON_LINE_SCHEMA,
     "cell_puts": CELL_PUT_SCHEMA,
+    "cell_deletes": CELL_DELETE_SCHEMA,
     "search_feed": LINE_SCHEMA,
     "order_feed": LINE_SCHEMA,
     "payroll_feed": LINE_SCHEMA,

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["search_log", "order_log", "word_lines", "payroll_lines", "rating_json", "score_files",
           "cell_puts", "family_specs", "word_routes", "search_feed", "order_feed", "payroll_feed",
-          "routed_lines", "cell_feed"]
+          "routed_lines", "cell_feed", "cell_deletes"]
 
 
 def duck(data_dir: str):

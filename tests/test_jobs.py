@@ -409,3 +409,17 @@ def test_sessions_end_after_half_an_hour(spark, tmp_path):
     data = _dataset(spark, tmp_path, search_log=lines_df(spark, lines, "searchlog/20140901/a.log"))
     assert _rows(search_log.search_sessions_per_user(spark, data), "session", "searches", "first_query", "last_query") == [
         (1, 2, "q0", "q1"), (2, 2, "q2", "q3")]
+
+
+def test_landing_ignores_a_load_that_stopped(spark, sf001, tmp_path):
+    from quarry.plans.landing import land_raw_files, read_raw_layer
+    layer = str(tmp_path / "layer")
+    # Made up for the test: lines that a stopped run left, with no entry in the manifest.
+    spark.createDataFrame([("half.log", 0, "half", "word_lines")], "src_file string, byte_offset bigint, line string, dataset string") \
+        .write.partitionBy("dataset").parquet(f"{layer}/lines/load=stopped")
+    assert land_raw_files(spark, sf001, layer, ["word_lines"]) > 0
+    rows = read_raw_layer(spark, layer).count()
+    assert rows == spark.read.parquet(f"{sf001}/word_lines.parquet").count()
+    assert land_raw_files(spark, sf001, layer, ["word_lines"]) == 0
+    assert land_raw_files(spark, sf001, layer, ["word_lines", "score_files"]) > 0
+    assert read_raw_layer(spark, layer).where("dataset = 'word_lines'").count() == rows

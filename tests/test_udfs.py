@@ -153,3 +153,27 @@ def test_scan_text_offsets_round_trip_on_search_log(spark, sf001, tmp_path):
         F.regexp_extract("src_file", r"f=([^/]*)/", 1).alias("f"), "byte_offset", "line")
     expected = table.select(F.regexp_replace("src_file", "[/.]", "_").alias("f"), "byte_offset", "line")
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_scan_text_offsets_count_a_byte_order_mark(spark, tmp_path):
+    from quarry.sources.text import scan_text_offsets
+    for name, data in {"marked": b"\xef\xbb\xbfab\ncd\n\ne", "marked_lf": b"\xef\xbb\xbfab\ncd\n", "plain": b"ab\ncd\n\ne"}.items():
+        (tmp_path / name).write_bytes(data)
+    got = {}
+    for r in scan_text_offsets(spark, str(tmp_path)).collect():
+        got.setdefault(r.src_file.rsplit("/", 1)[-1], []).append((r.byte_offset, r.line))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        "marked": [(0, "ab"), (6, "cd"), (9, ""), (10, "e")], "marked_lf": [(0, "ab"), (6, "cd")],
+        "plain": [(0, "ab"), (3, "cd"), (6, ""), (7, "e")]}
+
+
+def test_both_json_parsers_refuse_what_stands_beside_the_object(spark):
+    from quarry.operators.parsing import typed_ratings
+    from quarry.operators.udfs import rating_parser
+    good = '{"movie":"1","rate":"2","timeStamp":"3","uid":"4"}'
+    texts = [good, f" {good} ", f"{good} x", f"{good},{good}", f"{good}] x", f"{good}}}", f"[{good}]", "5", "null", "", None,
+             good.replace('"', "'")]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, data string")
+    built_in = {r.i: (r.movie, r.rate, r.uid) for r in typed_ratings(rows).collect()}
+    own = {r.i: (r.p.movie, r.p.rate, r.p.uid) for r in rows.select("i", rating_parser("data").alias("p")).collect()}
+    assert built_in == own == {i: (1, 2, "4") if i < 2 else (None, None, None) for i in range(len(texts))}
