@@ -169,7 +169,7 @@ def classify(training: DataFrame, vocabulary: DataFrame, core: np.ndarray, group
             keys = keys[where]
             found = list(by_bucket(keys, buckets))
             yield ([b for b, _ in found], [keys[s].tobytes() for _, s in found], [before[s].tobytes() for _, s in found],
-                   [np.minimum(counts[s], 65535).astype(np.uint16).tobytes() for _, s in found])
+                   [counts[s].astype(np.uint32).tobytes() for _, s in found])
 
     def choose(left: pa.Table, right: pa.Table) -> pa.Table:
         result = []
@@ -177,7 +177,7 @@ def classify(training: DataFrame, vocabulary: DataFrame, core: np.ndarray, group
             words, n = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)
             score = np.zeros((len(words), CLASSES))
             for k, b, c in zip(*(right.column(x).to_pylist() for x in ("keys", "before", "counts")), strict=True):
-                k, b, c = np.frombuffer(k, np.uint64), np.frombuffer(b, np.uint8), np.frombuffer(c, np.uint16)
+                k, b, c = np.frombuffer(k, np.uint64), np.frombuffer(b, np.uint8), np.frombuffer(c, np.uint32)
                 np.add.at(score, np.searchsorted(words, k), affinity[b] * c[:, None])
             kind = score.argmax(1).astype(np.uint8)
             at = find(core, words)
