@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Documents whose minima agree in a whole band become candidates.  Their groups are taken apart in
-memory-sized arenas: the low bits of all minima, packed into a signature, estimate the similarity of
+Documents whose minima agree in a whole band share a bucket.  The sets of a bucket meet its first one
+in memory-sized arenas, and then only those that no link connects yet meet each other.  In an arena, the low bits of all minima, packed into a signature, estimate the similarity of
 each pair by counting equal bits, and pairs that may be similar enough are confirmed on their full
 shingle sets.  Equal sets count as one from the start, so copies cost nothing further.
 """
@@ -144,46 +144,79 @@ def find_groups(docs: DataFrame, column: str, size: int, similarity: float) -> N
     bands = (rows.where("__set is not null").groupBy("__set").agg(F.first("__bands").alias("bands"))
              .select(F.col("__set").alias("b"), F.posexplode("bands").alias("band", "value")))
     several = bands.groupBy("band", "value").agg(F.min("b").alias("a"), F.max("b").alias("z")).where("a < z").drop("z")
-    candidates = components(bands.join(several, ["band", "value"]).where("a <> b").select("a", "b"))
-
-    sizes = candidates.groupBy("component").agg(F.count("*").alias("members"))
-    chosen = (rows.join(candidates, rows["__set"] == candidates["id"]).groupBy("id", "component").agg(F.min("__row").alias("__row"))
-              .join(sizes, "component"))
+    buckets = bands.join(several, ["band", "value"])
+    pairs = stored(buckets.where("a <> b").select("a", "b").distinct(), "candidates")
+    chosen = (rows.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), F.col("__set") == F.col("id"))
+              .groupBy("id").agg(F.min("__row").alias("__row")))
 
     def fetch(parts):
         for batch, texts in parts:
             sets = shingle_sets(texts, size)
-            yield (*(batch.column(x) for x in ("component", "members", "id")), [x.tobytes() for x in sets],
-                   [signature(minima(x)).tobytes() for x in sets])
-
-    members = map_texts(keyed.select("__row", F.col(column).alias("text")).join(chosen, "__row"), "text",
-                        "component bigint, members bigint, id bigint, shingles binary, signature binary", fetch)
-    # A group with more members than an arena holds is split into blocks, and each two blocks meet.
-    blocks = F.ceil(F.col("members") / ARENA).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    met = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-           .withColumn("arena", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))))
-    arenas = max(1, (candidates.count() // ARENA))
+            yield batch.column("id"), [x.tobytes() for x in sets], [signature(minima(x)).tobytes() for x in sets]
+
+    sets = stored(map_texts(keyed.select("__row", F.col(column).alias("text")).join(chosen, "__row"), "text",
+                            "id bigint, shingles binary, signature binary", fetch), "sets")
+    large = stored(pairs.groupBy("a").agg(F.ceil(F.count("*") / ARENA).cast("int").alias("blocks")).where("blocks > 1"), "large")
+    links = confirmed(around_first(pairs, large), sets, similarity)
+    groups = components(links)
+    if not large.isEmpty():
+        # An arena held all of a bucket, unless its first set has several arenas.
+        rest = confirmed(across_groups(buckets.join(large.select("a"), "a"), groups), sets, similarity)
+        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
+    return NearDuplicates(rows.drop("__bands"), groups)
+
+
+def around_first(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """(id, arena): the sets that share a bucket with its first set a, in arenas that each hold a as well."""
+    dealt = pairs.join(large, "a", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    arena = F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int")).alias("arena")
+    dealt = dealt.select("a", "b", arena)
+    return dealt.select(F.col("b").alias("id"), "arena").union(dealt.select("a", "arena").distinct())
+
+
+def across_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, arena): arenas in which each two sets of a bucket meet that are not in one group yet.
+
+    The sets of a bucket's largest group need not meet each other, so what this adds grows with the
+    sets outside that group.
+    """
+    key = ["band", "value"]
+    grouped = (buckets.join(groups, F.col("b") == F.col("id"), "left")
+               .select(*key, "b", F.coalesce("component", "b").alias("component")))
+    sizes = grouped.groupBy(*key, "component").agg(F.count("*").alias("n"))
+    mixed = (sizes.groupBy(*key).agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+             .select(*key, F.col("most.component").alias("largest"), F.ceil((F.col("n") - F.col("most.n")) / ARENA).cast("int").alias("others"),
+                     F.ceil(F.col("most.n") / ARENA).cast("int").alias("blocks")))
+    inside, place = F.col("component") == F.col("largest"), F.xxhash64("b")
+    own = F.when(inside, F.col("others") + F.pmod(place, F.col("blocks"))).otherwise(F.pmod(place, F.col("others"))).cast("int")
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("blocks")) - 1
+    return (grouped.join(mixed, key).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .where("own <> other")
+            .select(F.col("b").alias("id"), F.xxhash64(*key, F.least("own", "other"), F.greatest("own", "other")).alias("arena")))
+
+
+def confirmed(places: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each arena; places has (id, arena)."""
+    places = stored(places, "arenas")
+    tasks = max(1, places.count() // ARENA)
 
     def confirm(table: pa.Table) -> pa.Table:
         arena = table.column("arena").to_numpy()
         order = np.argsort(arena, kind="stable")
         ids = table.column("id").to_numpy()
-        shingles, signatures = table.column("shingles").to_pylist(), table.column("signature").to_pylist()
+        shingles, signatures = table.column("shingles"), table.column("signature")
         pairs: list[tuple[np.ndarray, np.ndarray]] = [(ids[:0], ids[:0])]
         for part in np.split(order, np.flatnonzero(np.diff(arena[order])) + 1):
-            part = part[np.unique(ids[part], return_index=True)[1]]
             if len(part) > 1:
-                group = linked([np.frombuffer(shingles[i], np.uint64) for i in part],
-                               np.stack([np.frombuffer(signatures[i], np.uint64) for i in part]), similarity)
+                group = linked([np.frombuffer(x, np.uint64) for x in shingles.take(part).to_pylist()],
+                               np.stack([np.frombuffer(x, np.uint64) for x in signatures.take(part).to_pylist()]), similarity)
                 joined = group != np.arange(len(part))
                 pairs.append((ids[part[group[joined]]], ids[part[joined]]))
         a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
         return pa.Table.from_batches([record_batch("a bigint,b bigint", [a, b])])
 
-    links = (met.select("arena", "id", "shingles", "signature", F.pmod("arena", F.lit(arenas)).alias("task"))
-             .groupBy("task").applyInArrow(confirm, "a bigint, b bigint"))
-    return NearDuplicates(rows.drop("__bands"), components(links))
+    return (places.join(sets, "id").select("arena", "id", "shingles", "signature", F.pmod("arena", F.lit(tasks)).alias("task"))
+            .groupBy("task").applyInArrow(confirm, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str = "text", size: int = SHINGLE,

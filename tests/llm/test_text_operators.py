@@ -109,6 +109,42 @@ def test_a_group_larger_than_an_arena(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_arenas_of_a_large_group_grow_with_its_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neardup, "ARENA", 8)
+    plain, log = neardup.linked, tmp_path / "arenas"
+
+    def noted(sets, signatures, similarity):
+        with log.open("a") as file:
+            file.write(f"{len(sets)}\n")
+        return plain(sets, signatures, similarity)
+
+    monkeypatch.setattr(neardup, "linked", noted)
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join([*base[: i % 120], f"x{i}", *base[i % 120 + 1 :]])) for i in range(400)]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), size=2).collect()
+    assert {r.component_id for r in got} == {0}
+    sizes = [int(x) for x in log.read_text().splitlines()]
+    # All pairs of 400 sets in blocks of 8 would bring 20,000 sets into arenas.
+    assert max(sizes) < 40 and sum(sizes) < 10_000
+
+
+def test_groups_in_one_bucket_stay_apart_or_meet(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "ARENA", 4)
+    base = [f"w{i}" for i in range(100)]
+    # Neighbours differ in 8 of 100 words and are linked; texts further apart are not.
+    rows = [(i, " ".join([f"x{j}" if j < 4 * i else w for j, w in enumerate(base)])) for i in range(12)]
+    rows += [(100 + i, " ".join([*(f"y{i}-{j}" for j in range(14)), *base[14:]])) for i in range(12)]
+    sets = {i: {tuple(t.split()[j : j + 2]) for j in range(99)} for i, t in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {i: new if g == old else g for i, g in group.items()}
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), size=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == group and len(set(group.values())) > 1
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(51)} | {(100, 100), (101, 100)}
