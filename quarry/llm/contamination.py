@@ -37,16 +37,16 @@ _NUMBER, _NAME, _UNIT = np.uint64(11), np.uint64(12), np.uint64(13)
 _UNIT_HASHES = np.sort(words_of([UNITS.encode()], separators=APART).hashes)
 
 
-def template_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words with placeholders for hashes, the hashes of the original words, and which are placeholders.
+def template_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words with placeholders for hashes, the hashes of the original words, which are placeholders, and which may be.
 
     A word that begins with a digit is a number, a unit word after a number is a unit, and a word
-    with a capital that does not begin a sentence is a name.
+    with a capital that does not begin a sentence is a name.  One that begins a sentence may be a name.
     """
     words = words_of(texts, lower=True, separators=APART)
     values = words.hashes
     if not len(values):
-        return words, values, np.zeros(0, bool)
+        return words, values, np.zeros(0, bool), np.zeros(0, bool)
     first, second = words.data[words.start], words.data[np.minimum(words.start + 1, len(words.data) - 1)]
     number = (first >= 48) & (first <= 57)
     capital = (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
@@ -58,7 +58,7 @@ def template_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
     unit[1:] = number[:-1] & inner[1:] & (_UNIT_HASHES[at] == values[1:])
     name = capital & inner
     words.hashes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values)
-    return words, values, number | unit | name
+    return words, values, number | unit | name, capital & ~inner
 
 
 @dataclass
@@ -75,14 +75,19 @@ class Index:
     present: np.ndarray
 
 
-def build_index(texts: list[bytes]) -> Index:
-    """Index the windows of benchmark items; an item may also begin within a sentence of the document."""
+def build_index(texts: list[bytes], names: bool = False) -> Index:
+    """Index the windows of benchmark items; an item may also begin within a sentence of the document.
+
+    With `names`, every word with a capital that begins a sentence is a name as well.
+    """
     found = []
     for before in (b"", b"x "):
-        words, values, slots = template_words([before + x for x in texts])
+        words, values, slots, starts = template_words([before + x for x in texts])
+        literal = np.concatenate([[0], np.cumsum(~slots)])
+        if names:
+            words.hashes, slots = np.where(starts, _NAME, words.hashes), slots | starts
         hashes, at = words.windows(WINDOW)
         item = words.owner()[at]
-        literal = np.concatenate([[0], np.cumsum(~slots)])
         shift = len(before) // 2
         at_item = at - words.offsets[item] - shift
         keep = (literal[at + WINDOW] - literal[at] >= LITERALS) & (at_item >= 0)
@@ -110,17 +115,25 @@ def one_to_one(a: np.ndarray, b: np.ndarray) -> bool:
     return pairs == len(np.unique(a)) == len(np.unique(b))
 
 
-def find_items(texts: list[bytes], index: Index) -> list[list[int]]:
-    """The positions of the benchmark items that each text holds."""
+def find_items(texts: list[bytes], index: Index, named: Index) -> list[list[int]]:
+    """The positions of the benchmark items that each text holds; `named` is the index with names that begin a sentence."""
     found: list[set[int]] = [set() for _ in texts]
-    words, values, _ = template_words(texts)
+    words, values, _, starts = template_words(texts)
+    find_copies(words, values, index, found)
+    words.hashes = np.where(starts, _NAME, words.hashes)
+    find_copies(words, values, named, found)
+    return [sorted(x) for x in found]
+
+
+def find_copies(words: Words, values: np.ndarray, index: Index, found: list[set[int]]) -> None:
+    """Add to each text's items those of which it has most windows, with slots that agree."""
     hashes, at = words.windows(WINDOW)
     near = index.present[(hashes >> np.uint64(48)).astype(np.int64)]
     hashes, at = hashes[near], at[near]
     low, high = np.searchsorted(index.hashes, hashes), np.searchsorted(index.hashes, hashes, side="right")
     times = high - low
     if not times.sum():
-        return [[] for _ in texts]
+        return
     position = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     here, item, there = np.repeat(at, times), index.item[position], index.at[position]
     text = words.owner()[here]
@@ -140,7 +153,6 @@ def find_items(texts: list[bytes], index: Index) -> list[list[int]]:
         slot = index.slots[theirs]
         if not slot.any() or one_to_one(values[own[slot]], index.values[theirs[slot]]):
             found[text[a]].add(int(i))
-    return [sorted(x) for x in found]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, column: str = "text", item_id: str = "item_id",
@@ -158,12 +170,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, column: str = "tex
     parts = []
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).orderBy("id", "text").collect()
+        encoded = [r.text.encode("utf-8", "replace") for r in rows]
         shared = docs.sparkSession.sparkContext.broadcast(
-            ([r.id for r in rows], build_index([r.text.encode("utf-8", "replace") for r in rows])))
+            ([r.id for r in rows], build_index(encoded), build_index(encoded, names=True)))
 
         def prepare(shared=shared):
-            ids, index = shared.value
-            return lambda texts: [[[ids[i] for i in x] for x in find_items(texts, index)]]
+            ids, *indexes = shared.value
+            return lambda texts: [[[ids[i] for i in x] for x in find_items(texts, *indexes)]]
 
         parts.append(f"__items{k}")
         result = with_text_columns(result, column, f"{parts[-1]} array<bigint>", prepare)

@@ -204,6 +204,18 @@ def test_reparameterised_questions_are_found(spark):
     assert got == {0: [5], 1: [5], 2: [], 3: []}
 
 
+def items_in(texts, items):
+    """The items that each text holds."""
+    encode = lambda x: [t.encode() for t in x]
+    return contamination.find_items(encode(texts), contamination.build_index(encode(items)), contamination.build_index(encode(items), names=True))
+
+
+def test_names_that_begin_a_sentence():
+    item = "Tom has 5 apples and buys 3 more at the shop. Tom then gives 2 to a friend. How many apples are left?"
+    other = item.replace("Tom then", "Eve then")
+    assert items_in([item, item.replace("Tom", "Anna"), "So " + item.replace("Tom", "Anna"), other], [item]) == [[0], [0], [0], []]
+
+
 def test_quality_and_rules_learn_marked_texts(spark):
     rnd = random.Random(6)
     good = [prose(rnd, 40) + ".\n" + prose(rnd, 40) for _ in range(150)]
