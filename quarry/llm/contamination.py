@@ -137,16 +137,35 @@ def find_copies(words: Words, values: np.ndarray, index: Index, found: list[set[
     position = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     here, item, there = np.repeat(at, times), index.item[position], index.at[position]
     text = words.owner()[here]
-    order = np.lexsort((here, item, text))
+    # Words that a copy has in the same places as the item lie at one distance from it.
+    order = np.lexsort((here, here - there, item, text))
     here, item, there, text = here[order], item[order], there[order], text[order]
-    # A copy of an item ends where the text or item changes, or the item's windows start over.
-    new = np.ones(len(order), bool)
-    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (there[1:] <= there[:-1])
-    edges = np.append(np.flatnonzero(new), len(order))
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
+    edges = changes(text, item, here - there)
+    size = np.repeat(np.diff(edges), np.diff(edges))
+    check_copies(edges, here, item, there, text, values, index, found)
+    # A copy with more or fewer words in between has several distances.  Where an item repeats a window,
+    # the place counts that most others agree with.
+    order = np.lexsort((there, -size, here, item, text))
+    order = order[changes(text[order], item[order], here[order])[:-1]]
+    here, item, there, text = here[order], item[order], there[order], text[order]
+    again = np.zeros(len(order), np.int64)
+    again[1:] = np.cumsum(there[1:] <= there[:-1])
+    check_copies(changes(text, item, again), here, item, there, text, values, index, found)
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it in any column, and the number of rows."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+    return np.append(np.flatnonzero(new), len(new))
+
+
+def check_copies(edges: np.ndarray, here: np.ndarray, item: np.ndarray, there: np.ndarray, text: np.ndarray,
+                 values: np.ndarray, index: Index, found: list[set[int]]) -> None:
+    """Add the items whose copies, the rows between two edges, have enough windows and slots that agree."""
+    enough = np.diff(edges) >= SHARE * index.windows[item[edges[:-1]]]
+    for a, b in zip(edges[:-1][enough], edges[1:][enough], strict=True):
         i = item[a]
-        if b - a < SHARE * index.windows[i]:
-            continue
         spread = np.arange(WINDOW)
         own = (here[a:b, None] + spread).ravel()
         theirs = (index.offsets[i] + there[a:b, None] + spread).ravel()

@@ -216,6 +216,13 @@ def test_names_that_begin_a_sentence():
     assert items_in([item, item.replace("Tom", "Anna"), "So " + item.replace("Tom", "Anna"), other], [item]) == [[0], [0], [0], []]
 
 
+def test_items_that_repeat_a_window():
+    item = ("In the first school there are 30 students in the choir and some of them also play chess. "
+            "In the other school there are 45 students in the choir but none of them ever played chess.")
+    longer = item.replace("first school", "first big old school")
+    assert items_in([item, "Now. " + item + " " + item, longer, item[:90]], [item]) == [[0], [0], [0], []]
+
+
 def test_quality_and_rules_learn_marked_texts(spark):
     rnd = random.Random(6)
     good = [prose(rnd, 40) + ".\n" + prose(rnd, 40) for _ in range(150)]
