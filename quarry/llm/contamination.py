@@ -75,6 +75,55 @@ class Index:
     present: np.ndarray
 
 
+@dataclass
+class Exact:
+    """Items without a window, by the hash of their first words: for each number of these, hashes in order and items."""
+
+    firsts: dict[int, tuple[np.ndarray, np.ndarray]]
+    lengths: np.ndarray
+    texts: dict[int, bytes]
+
+
+def squeezed(words: Words, first: int, last: int) -> bytes:
+    """The text from one word to another in lower case and without white space."""
+    return b"".join(words.data[words.start[first] : words.end[last]].tobytes().lower().split())
+
+
+def build_exact(texts: list[bytes], index: Index) -> Exact:
+    """The items that have words but no window in the index."""
+    words = words_of(texts, lower=True, separators=APART)
+    lengths, firsts = words.lengths(), {}
+    rest = np.flatnonzero((index.windows == 0) & (lengths > 0))
+    for n in np.unique(np.minimum(lengths[rest], WINDOW)):
+        own = rest[np.minimum(lengths[rest], WINDOW) == n]
+        hashes, at = words.windows(int(n))
+        hashes = hashes[np.searchsorted(at, words.offsets[own])]
+        order = np.argsort(hashes, kind="stable")
+        firsts[int(n)] = hashes[order], own[order]
+    return Exact(firsts, lengths, {int(i): squeezed(words, words.offsets[i], words.offsets[i + 1] - 1) for i in rest})
+
+
+def find_exact(words: Words, values: np.ndarray, exact: Exact, found: list[set[int]]) -> None:
+    """Add the items that a text holds literally; those shorter than a window only as sentences or lines of their own."""
+    words.hashes = values
+    stops = np.concatenate([[0], np.cumsum(_STOPS[words.data])]) if exact.firsts else None
+    for n, (known, items) in exact.firsts.items():
+        hashes, at = words.windows(n)
+        low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
+        hit = high > low
+        if n < WINDOW:
+            before = np.concatenate([[0], words.end])[at]
+            after = np.append(words.start, len(words.data))[at + n]
+            hit &= (at == 0) | (stops[before] < stops[words.start[at]])
+            hit &= stops[words.end[at + n - 1]] < stops[after]
+        owner = np.searchsorted(words.offsets, at[hit], side="right") - 1
+        for first, text, a, b in zip(at[hit], owner, low[hit], high[hit], strict=True):
+            for i in items[a:b].tolist():
+                last = first + exact.lengths[i] - 1
+                if i not in found[text] and last < words.offsets[text + 1] and squeezed(words, first, last) == exact.texts[i]:
+                    found[text].add(i)
+
+
 def build_index(texts: list[bytes], names: bool = False) -> Index:
     """Index the windows of benchmark items; an item may also begin within a sentence of the document.
 
@@ -115,13 +164,14 @@ def one_to_one(a: np.ndarray, b: np.ndarray) -> bool:
     return pairs == len(np.unique(a)) == len(np.unique(b))
 
 
-def find_items(texts: list[bytes], index: Index, named: Index) -> list[list[int]]:
+def find_items(texts: list[bytes], index: Index, named: Index, exact: Exact) -> list[list[int]]:
     """The positions of the benchmark items that each text holds; `named` is the index with names that begin a sentence."""
     found: list[set[int]] = [set() for _ in texts]
     words, values, _, starts = template_words(texts)
     find_copies(words, values, index, found)
     words.hashes = np.where(starts, _NAME, words.hashes)
     find_copies(words, values, named, found)
+    find_exact(words, values, exact, found)
     return [sorted(x) for x in found]
 
 
@@ -179,8 +229,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, column: str = "tex
     """docs with benchmark_items (the ids of the items that a text holds, in order) and contaminated.
 
     An item counts as held where one place has at least 80 % of its five-word template windows and
-    the slots agree.  Items with fewer than five words match nothing.  Null texts and items count
-    as empty.  Columns of those names in docs are replaced.
+    the slots agree.  Items made mostly of slots count where they stand literally, and those with
+    fewer than five words where they also are a sentence or line of their own.  Null texts and items
+    count as empty.  Columns of those names in docs are replaced.
     """
     items = benchmark.select(F.col(item_id).cast("bigint").alias("id"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -190,8 +241,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, column: str = "tex
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).orderBy("id", "text").collect()
         encoded = [r.text.encode("utf-8", "replace") for r in rows]
+        index = build_index(encoded)
         shared = docs.sparkSession.sparkContext.broadcast(
-            ([r.id for r in rows], build_index(encoded), build_index(encoded, names=True)))
+            ([r.id for r in rows], index, build_index(encoded, names=True), build_exact(encoded, index)))
 
         def prepare(shared=shared):
             ids, *indexes = shared.value

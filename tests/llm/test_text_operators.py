@@ -206,8 +206,9 @@ def test_reparameterised_questions_are_found(spark):
 
 def items_in(texts, items):
     """The items that each text holds."""
-    encode = lambda x: [t.encode() for t in x]
-    return contamination.find_items(encode(texts), contamination.build_index(encode(items)), contamination.build_index(encode(items), names=True))
+    texts, items = ([t.encode() for t in x] for x in (texts, items))
+    index = contamination.build_index(items)
+    return contamination.find_items(texts, index, contamination.build_index(items, names=True), contamination.build_exact(items, index))
 
 
 def test_names_that_begin_a_sentence():
@@ -223,6 +224,13 @@ def test_items_that_repeat_a_window():
     assert items_in([item, "Now. " + item + " " + item, longer, item[:90]], [item]) == [[0], [0], [0], []]
 
 
+def test_items_without_a_window():
+    items = ["Compute 12 + 7 * 3 - 4", "What is pi?", "?!"]
+    texts = ["Now compute 12 + 7 * 3 - 4 by hand.", "Compute 12 - 7 * 3 + 4", "Question: what is  pi? It is a number", "what is pi",
+             "I know what is pi here", "", "Compute 12 + 7 * 3"]
+    assert items_in(texts, items) == [[0], [], [1], [1], [], [], []]
+
+
 def test_quality_and_rules_learn_marked_texts(spark):
     rnd = random.Random(6)
     good = [prose(rnd, 40) + ".\n" + prose(rnd, 40) for _ in range(150)]
