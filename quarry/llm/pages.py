@@ -3,7 +3,7 @@
 Every element's subtree is hashed.  Spark counts on how many pages of a host each hash occurs, and
 subtrees that recur there (menus, banners, footers) are deleted before the text is read.  Elements
 whose name or class says that they are no content go as well, which covers hosts with few pages.
-The article itself is never taken for a template, however often a site repeats it.
+Pages with the same text count once, so copies do not make an article a template.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import map_texts, with_text_columns
+from quarry.llm.exchange import stored
 from quarry.session import table_path
 
 MIN_PAGES = 3
+#: The share of a host's different pages that hold a template.
+MIN_SHARE = 0.1
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -117,12 +120,10 @@ def parse(html: str) -> Element:
 
 
 def subtrees(root: Element) -> set[int]:
-    """The hashes of all blocks with children that neither hold an article nor lie in one."""
+    """The hashes of all blocks with children that do not hold an article."""
     found, open_elements = set(), [root]
     while open_elements:
         element = open_elements.pop()
-        if element.name in MAIN:
-            continue
         if not element.holds_main and element.children and element.name not in INLINE | {""}:
             found.add(element.digest - (1 << 63))
         open_elements += [x for x in element.children if isinstance(x, Element)]
@@ -132,8 +133,19 @@ def subtrees(root: Element) -> set[int]:
 def main_text(root: Element, templates: set[int]) -> str:
     """The blocks of text outside templates, notices and the like, joined by empty lines.
 
-    If the page has an article or main element with text, only what lies in one counts.
+    If the page has an article or main element with text, only what lies in one counts.  Templates
+    in it go too, unless they are most of it: then other pages have a version of the same article.
     """
+    text, has_main = read_blocks(root, templates, False)
+    if has_main and templates:
+        own, has_main = read_blocks(root, templates, True)
+        if has_main and 2 * len(own) >= len(text):
+            return own
+    return text
+
+
+def read_blocks(root: Element, templates: set[int], inside: bool) -> tuple[str, bool]:
+    """The text of a page, and whether it is that of an article; `inside` removes templates there as well."""
     blocks: list[tuple[bool, str]] = []
     parts: list[str] = []
     todo: list = [(root, False)]
@@ -150,7 +162,7 @@ def main_text(root: Element, templates: set[int]) -> str:
         elif isinstance(item, str):
             parts.append(item)
         elif (item.name in (ASIDE_IN_MAIN if in_main else ASIDE) or item.labels & ASIDE_LABELS and not item.holds_main
-              or not in_main and not item.holds_main and item.digest - (1 << 63) in templates):
+              or (inside or not in_main) and not item.holds_main and item.digest - (1 << 63) in templates):
             parts.append(" ")
         else:
             inner = in_main or item.name in MAIN
@@ -159,29 +171,36 @@ def main_text(root: Element, templates: set[int]) -> str:
                 todo.append((None, inner))
             todo += [(x, inner) for x in reversed(item.children)]
     only_main = any(in_main for in_main, _ in blocks)
-    return "\n\n".join(text for in_main, text in blocks if in_main or not only_main)
+    return "\n\n".join(text for in_main, text in blocks if in_main or not only_main), only_main
 
 
-def extract_text(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = MIN_PAGES,
+                 min_share: float = MIN_SHARE) -> DataFrame:
     """pages with main_text: the article of each whole page, empty if there is none.
 
-    A subtree is a template where at least min_pages pages of its host hold it; pages without a
-    url form one host.  Null html counts as empty.  A column main_text of pages is replaced.
+    A subtree is a template where at least min_pages pages of its host hold it, and at least
+    min_share of them; pages with the same text count once.  Pages without a url form one host.  Null html counts as empty.  A column main_text of pages is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(pages[url], r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     keyed = pages.drop("main_text").withColumn("__page", F.xxhash64(pages[url], pages[html])).withColumn("__host", host)
 
     def hashes(parts):
         for batch, texts in parts:
-            found = [sorted(subtrees(parse(x.decode("utf-8", "replace")))) for x in texts]
+            roots = [parse(x.decode("utf-8", "replace")) for x in texts]
+            found = [sorted(subtrees(x)) for x in roots]
+            contents = [xxhash.xxh64_intdigest(main_text(x, set())) - (1 << 63) for x in roots]
             n = [len(x) for x in found]
             keys, hosts = (batch.column(x).to_pylist() for x in ("__page", "__host"))
             yield ([k for k, times in zip(keys, n, strict=True) for _ in range(times)],
-                   [h for h, times in zip(hosts, n, strict=True) for _ in range(times)], [x for own in found for x in own])
-
-    seen = map_texts(keyed.select("__page", "__host", F.col(html).alias("html")), "html",
-                     "page bigint, host string, subtree bigint", hashes)
-    shared = seen.groupBy("host", "subtree").count().where(F.col("count") >= min_pages).drop("count")
+                   [h for h, times in zip(hosts, n, strict=True) for _ in range(times)],
+                   [c for c, times in zip(contents, n, strict=True) for _ in range(times)], [x for own in found for x in own])
+
+    seen = stored(map_texts(keyed.select("__page", "__host", F.col(html).alias("html")), "html",
+                            "page bigint, host string, content bigint, subtree bigint", hashes), "subtrees")
+    contents = F.count_distinct("content")
+    large = seen.groupBy("host").agg((contents * min_share).alias("least")).where(F.col("least") > min_pages)
+    shared = (seen.groupBy("host", "subtree").agg(contents.alias("n")).where(F.col("n") >= min_pages).join(large, "host", "left")
+              .where(F.col("least").isNull() | (F.col("n") >= F.col("least"))).select("host", "subtree"))
     templates = (seen.join(shared, ["host", "subtree"]).groupBy(F.col("page").alias("__page"))
                  .agg(F.collect_set("subtree").alias("__templates")))
 

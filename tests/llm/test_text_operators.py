@@ -286,5 +286,16 @@ def test_pages_lose_what_their_site_repeats(spark):
                    10: "Home News\n\nOne\n\nAll rights stay with us", 11: "", 12: ""}
 
 
+def test_templates_are_a_share_of_different_pages(spark):
+    # Made-up pages for the test.
+    own = ["<p>Copied</p>"] * 4 + [f"<p>Story {i}</p>" + "<p>A quote</p>" * (i < 3) for i in range(40)]
+    own += [f"<article><p>Long report number {i}</p><p>Write to us</p></article>" for i in range(9)]
+    own += [f"<article><p>The same report on many pages</p><p>Part {i}</p></article>" for i in range(9)]
+    rows = [(i, f"https://site.example/{i}", PAGE.format(x)) for i, x in enumerate(own)]
+    got = {r.page_id: r.main_text for r in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert [got[i] for i in (0, 4, 10, 44, 53)] == [
+        "Copied", "Story 0\n\nA quote", "Story 6", "Long report number 0", "The same report on many pages\n\nPart 0"]
+
+
 def test_digest_of_an_empty_text(spark):
     assert hashlib.sha256(bpe.Codec({bytes([i]): i for i in range(256)}).encode("")).hexdigest().startswith("e3b0c442")
