@@ -21,8 +21,8 @@ from quarry.session import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or any letter."""
-    return predict(docs, learn(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Drop documents that are in no language: those without text or any letter."""
+    return predict(docs, learn(docs)).where(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def scorer(tables: dict[str, np.ndarray]) -> Callable[[list[bytes]], tuple[list[
 
     def compute(texts):
         if not texts or not names:
-            return [UNKNOWN] * len(texts), [0.0] * len(texts)
+            return [None if has_letter(x) else UNKNOWN for x in texts], [0.0] * len(texts)
         codes, begins = contexts(texts)
         logs = np.stack([np.add.reduceat(tables[x].take(codes), begins[:-1], dtype=np.float64) for x in names])
         best = logs.argmax(0)
@@ -124,8 +124,8 @@ def scorer(tables: dict[str, np.ndarray]) -> Callable[[list[bytes]], tuple[list[
 def predict(docs: DataFrame, tables: dict[str, np.ndarray], column: str = "text") -> DataFrame:
     """docs with lang_pred and score, the probability of that language among those learned.
 
-    A null text, or one without any letter, is 'und' with score 0.  Columns of those names in docs
-    are replaced.
+    A null text, or one without any letter, is 'und' with score 0.  If no language was learned,
+    lang_pred is null for the others.  Columns of those names in docs are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tables)
     return with_text_columns(docs, column, "lang_pred string, score double", lambda: scorer(shared.value))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from quarry.llm import bpe, classlm, contamination, language, lines, neardup, pages, quality, repeats, tokencount
 from quarry.llm.components import components
 
@@ -186,6 +187,11 @@ def test_language_on_texts_held_out(spark):
     assert all(r.lang_pred == (r.lang or "und") and 0 <= r.score <= 1 for r in got)
 
 
+def test_documents_stay_if_none_has_a_language(spark):
+    docs = spark.createDataFrame([(0, "some words", None), (1, "12 ?!", None), (2, None, None)], "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [0]
+
+
 def test_code_lengths_are_probabilities():
     counts = np.zeros((128,) * 3)
     rnd = np.random.default_rng(0)
