@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quarry.llm.columns import slices
 from quarry.llm.wordhash import mix, words_of
@@ -87,23 +88,23 @@ def containment(a: str | None, b: str | None, kept: int = KEPT) -> float:
     return min(1.0, resemblance(a, b, kept) * distinct_shingles(merge([a, b], kept), kept) / own) if own else 1.0
 
 
-def with_fingerprints(docs: DataFrame, columns: dict[str, str], size: int = SHINGLE, kept: int = KEPT,
-                      drop: Sequence[str] = ()) -> DataFrame:
+def with_fingerprints(docs: DataFrame, columns: dict[str, str], alike: dict[str, tuple[str, str]] | None = None,
+                      drop: Sequence[str] = (), size: int = SHINGLE, kept: int = KEPT) -> DataFrame:
     """docs with the fingerprint of each text column: columns maps new names to the texts' names.
 
-    Null counts as empty.  Texts that recur in a batch, in whichever column, are read once.  A column
-    of docs with a new name is replaced; those in `drop` are left out.
+    alike adds the resemblance of two of these fingerprints under each of its names.  Null counts as
+    empty.  Texts that recur in a batch, in whichever column, are read once.  A column of docs with a
+    new name is replaced; those in `drop` are left out.
     """
-    texts = list(dict.fromkeys(columns.values()))
-    new = {x.lower() for x in columns}
+    texts, alike = list(dict.fromkeys(columns.values())), alike or {}
+    new = {x.lower() for x in [*columns, *alike]}
     others = [x for x in docs.columns if x not in drop and x.lower() not in new]
     # Texts come under names of their own, so that a fingerprint may replace its text.
     rows = docs.select(*(docs[x] for x in others if x not in texts), *(docs[x].alias(f"__{i}") for i, x in enumerate(texts)))
     plain = [x for x in others if x not in texts]
     back = [x for x in others if x in texts]
-    added = docs.sparkSession.createDataFrame([], ", ".join(f"`{x}` string" for x in columns)).schema
-    schema = docs.select(*(docs[x] for x in [*plain, *back])).schema
-    schema = type(schema)([*schema.fields, *added.fields])
+    added = [StructField(x, StringType()) for x in columns] + [StructField(x, DoubleType()) for x in alike]
+    schema = StructType([*docs.select(*(docs[x] for x in [*plain, *back])).schema.fields, *added])
 
     def run(batches):
         for batch in batches:
@@ -112,7 +113,9 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str], size: int = SHIN
                 values = [[x or b"" for x in part.column(f"__{i}").cast(pa.binary()).to_pylist()] for i in range(len(texts))]
                 fresh = list(dict.fromkeys(x for column in values for x in column))
                 known.update(zip(fresh, fingerprints(fresh, size, kept), strict=True))
-                found = [pa.array([known[x] for x in values[texts.index(source)]], pa.string()) for source in columns.values()]
+                own = {name: [known[x] for x in values[texts.index(source)]] for name, source in columns.items()}
+                found = [pa.array(x, pa.string()) for x in own.values()]
+                found += [pa.array([resemblance(x, y, kept) for x, y in zip(own[a], own[b], strict=True)], pa.float64()) for a, b in alike.values()]
                 kept_columns = [part.column(x) for x in plain] + [part.column(f"__{texts.index(x)}") for x in back]
                 yield pa.RecordBatch.from_arrays([*kept_columns, *found], names=schema.names)
 
