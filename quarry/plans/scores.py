@@ -6,11 +6,14 @@ The month partition is the ``month=`` directory of the file.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.parsing import typed_scores
 from quarry.operators.ranking import top_n_per_group
+from quarry.operators.releases import ReleasedTable
 from quarry.session import new_location, unique_name
 from quarry.sources.tables import read_lines
 from quarry.sources.warehouse import external_text_table, recover_partitions
@@ -121,3 +124,29 @@ SELECT month, course_id, CAST(rank AS INTEGER) AS rank, student_id, best FROM (
   SELECT *, row_number() OVER (PARTITION BY month, course_id ORDER BY best DESC, student_id) AS rank
   FROM best) WHERE rank <= 3
 """
+
+
+def score_table_releases_job(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """A table of best scores that every month replaces while others read it, and all its releases.
+
+    Each release adds a month to the one before it.  A run that is started again goes on after the last
+    month that was released.
+    """
+    table = ReleasedTable(spark, location or new_location(spark, "best-scores"))
+    scores = typed_scores(_scores(spark, data_dir))
+    done = {table.release(i).label: i for i in table.numbers()}
+    months = sorted(r.month for r in scores.select("month").distinct().collect())
+    for month in months:
+        if month not in done:
+            best = scores.where((F.col("month") == month) & F.col("valid_score").isNotNull()).select("student_id", "course_id", F.col("valid_score").alias("best"))
+            if done:
+                best = best.union(table.read())
+            done[month] = table.replace(best.groupBy("student_id", "course_id").agg(F.max("best").alias("best")), month).number
+    found = [table.read(done[x]).select(F.lit(x).alias("release"), "student_id", "course_id", "best") for x in months]
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], "release string, student_id string, course_id string, best int")
+
+
+SCORE_TABLE_RELEASES_SQL = SCORE_FIELDS_CTE + """
+SELECT m.month AS release, student_id, course_id, max(valid_score) AS best
+FROM (SELECT DISTINCT month FROM scores) m JOIN scores s ON s.month <= m.month WHERE valid_score IS NOT NULL GROUP BY ALL
+"""
