@@ -75,11 +75,15 @@ def parse_rating_record(data: str | None) -> tuple[int | None, int | None, int |
     if data is None:
         return None, None, None, None
     try:
-        doc = json.loads(data)
+        doc = json.loads(data, parse_int=str, parse_float=str)
     except ValueError:
         return None, None, None, None
     if not isinstance(doc, dict):
         return None, None, None, None
+    if any(isinstance(x, (dict, list)) for x in doc.values()):
+        # Within nested values, a number kept as text would get quotes.
+        plain = json.loads(data)
+        doc = {k: plain[k] if isinstance(x, (dict, list)) else x for k, x in doc.items()}
     movie = _bounded_int(_json_text(doc.get("movie")), _INT32)
     rate = _bounded_int(_json_text(doc.get("rate")), _INT32)
     millis = _bounded_int(_json_text(doc.get("timeStamp")), _INT64)

@@ -64,6 +64,17 @@ def partitioned_bucketed_table(df: DataFrame, name: str, part_cols: Sequence[str
      .sortBy(key).option("path", path).saveAsTable(name))
 
 
+def bucketed_table(df: DataFrame, name: str, key: str, n: int, path: str) -> None:
+    """Save ``df`` as a table of ``n`` hash buckets on ``key``.
+
+    Tables with equal buckets join on the key bucket by bucket, without a shuffle.  A bucket is
+    written by several tasks, so its size does not slow the write.
+    """
+    writers = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n)
+    spread = df.repartition(n * writers, F.pmod(F.hash(key), F.lit(n)), F.pmod(F.xxhash64(*df.columns), F.lit(writers)))
+    spread.write.format("parquet").bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(name)
+
+
 def create_partitioned_bucketed_table(spark: SparkSession, name: str, schema: str,
                                       part_col: str, key: str, n: int, path: str) -> None:
     """Declare an empty Parquet table partitioned by ``part_col`` with ``n`` buckets on ``key``."""
@@ -73,8 +84,15 @@ def create_partitioned_bucketed_table(spark: SparkSession, name: str, schema: st
 
 def load_static_partition(spark: SparkSession, table: str, df: DataFrame, part_col: str,
                           value: str) -> None:
-    """Append ``df`` (the table's data columns) into the single partition ``part_col=value``."""
+    """Append ``df`` (the table's data columns) into the single partition ``part_col=value``.
+
+    A load adds one file to each bucket of a bucketed table.
+    """
     view = f"__load_{table}"
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if buckets := int(about.get("Num Buckets") or 0):
+        keys = [x.strip(" `") for x in about["Bucket Columns"].strip("[]").split(",")]
+        df = df.repartition(F.pmod(F.hash(*keys), F.lit(buckets)))
     df.createOrReplaceTempView(view)
     cols = ", ".join(f"`{c}`" for c in df.columns)
     spark.sql(f"INSERT INTO {table} PARTITION ({part_col}='{value}') SELECT {cols} FROM {view}")
