@@ -13,12 +13,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from quarry.operators.keyed import range_of
+
 
 @dataclass(frozen=True)
 class Part:
@@ -118,23 +118,6 @@ class ReleasedTable:
         return self.publish(label, rows.schema, sorted([*kept, *new], key=lambda x: x.range), splits, after=before.number if before else 0)
 
 
-def key_splits(rows: DataFrame, key: str, ranges: int) -> list[str]:
-    """First keys of about `ranges` ranges with equally many rows, without the lowest range."""
-    starts = rows.select(key).repartitionByRange(ranges, key).groupBy(F.spark_partition_id()).agg(F.min(key).alias("key")).collect()
-    return sorted(r.key for r in starts if r.key is not None)[1:]
-
-
-def range_of(key: str, splits: Sequence[str]):
-    """The number of splits that are not above the key, found by halving; 0 for null."""
-    known = np.array(list(splits), object)
-
-    @F.pandas_udf("int")
-    def place(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(known, keys.fillna("").to_numpy(object), "right").astype("int32"))
-
-    return place(F.col(key))
-
-
 def bring_up_to_date(source: ReleasedTable, copy: ReleasedTable, key: str, identity: Sequence[str], changes: str) -> DataFrame:
     """Make the copy equal to the source and return the changes: `action` (put or delete) and the row.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cells import VERSION, compact
-from quarry.operators.keyed import rows_of_keys, write_by_key
-from quarry.operators.releases import ReleasedTable, bring_up_to_date, key_splits
+from quarry.operators.keyed import key_splits, rows_of_keys, write_by_key
+from quarry.operators.releases import ReleasedTable, bring_up_to_date
 from quarry.plans.cells import CELLS_CTE
 from quarry.session import new_location
 from quarry.sources.tables import read_table

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import string_shard
 from quarry.functions.text import decimal_value
 from quarry.functions.time import month_label
+from quarry.operators.keyed import write_by_two_keys
 from quarry.operators.parsing import ORDER_COLUMNS, order_fields, revenue, typed_orders, valid_orders
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.sorting import freeze, number_rows
@@ -394,3 +395,23 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT product_
        CAST(sum(price_dec * quantity) AS DOUBLE) AS spend, min(order_time) AS first_order, max(order_time) AS last_order
 FROM u GROUP BY user_id
 """
+
+
+def order_two_key_lookup_job(spark: SparkSession, data_dir: str, user_id: str = "99990000001", product_id: str = "89990000042",
+                             location: str | None = None) -> DataFrame:
+    """The orders of one user and those of one product, from one stored table that serves both lookups."""
+    loc = location or new_location(spark, "orders-by-two-keys")
+    columns = ["src_file", "byte_offset", "user_id", "product_id", "order_time", "total"]
+    # The ranges of both keys are measured before the rows are laid out, so the log is parsed once.
+    write_by_two_keys(freeze(typed_orders(_orders(spark, data_dir)).select(*columns), "typed-orders"), loc, "user_id", "product_id")
+    stored = spark.read.parquet(loc)
+    wanted = [("user", stored.where(F.col("user_id") == user_id)), ("product", stored.where(F.col("product_id") == product_id))]
+    user, product = (rows.select(F.lit(name).alias("lookup"), *columns) for name, rows in wanted)
+    return user.union(product)
+
+
+ORDER_TWO_KEY_LOOKUP_SQL = ORDER_VALID_CTE + """
+SELECT lookup, src_file, byte_offset, user_id, product_id, order_time, unit_price * quantity AS total
+FROM orders, (VALUES ('user'), ('product')) AS l(lookup)
+WHERE CASE lookup WHEN 'user' THEN user_id = '99990000001' ELSE product_id = '89990000042' END
+"""

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from line_tables import write_table
-from quarry.operators.keyed import rows_of_keys, write_by_key
-from quarry.operators.releases import ReleasedTable, bring_up_to_date, key_splits
+from quarry.operators.keyed import key_splits, rows_of_keys, write_by_key, write_by_two_keys
+from quarry.operators.releases import ReleasedTable, bring_up_to_date
 from quarry.plans.cell_store import cell_table_sync_job
 from quarry.plans.scores import score_table_releases_job
 
@@ -56,6 +56,21 @@ def test_many_keys_null_keys_and_none(spark, keyed):
     assert rows_of_keys(spark, keyed, "key", wanted.limit(0)).count() == 0
 
 
+def test_a_lookup_by_either_of_two_keys_leaves_most_rows_unread(spark, tmp_path):
+    """One value of each key holds a tenth of the rows; some keys are null."""
+    hot = "if(id % 10 = {0}, 'hot', if(id % 1000 = 7, null, cast({1} AS string)))"
+    rows = spark.range(400_000).selectExpr(hot.format(0, "xxhash64(id) % 3000") + " AS a", hot.format(1, "hash(id) % 3000") + " AS b", "id")
+    path = str(tmp_path / "t")
+    write_by_two_keys(rows, path, "a", "b", partitions=64)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 400_000
+    for key in ("a", "b"):
+        for value, most in (("77", 0.3), ("hot", 0.3), ("none", 0.01)):
+            found = stored.where(F.col(key) == value)
+            assert found.count() == rows.where(F.col(key) == value).count()
+            assert rows_scanned(found) <= most * 400_000
+
+
 def test_readers_get_whole_releases(spark, tmp_path):
     table = ReleasedTable(spark, str(tmp_path / "t"))
     with pytest.raises(ValueError):
