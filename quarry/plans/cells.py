@@ -207,10 +207,10 @@ SELECT row_key, qualifier, ts, value FROM kept WHERE family = 'col2' AND version
 def cells_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Apply the put log in daily batches (calendar date of ``ts``) to a stored cell table.
 
-    The table remembers the last ``seq`` that each day's batches held, so a run takes only newer
-    puts: late ones form another batch of their own date, and a rerun writes nothing.  The batches
-    of a run are compacted together and written in one pass, each under its own id.  Compaction is
-    associative, so reading the table equals compacting all puts at once.
+    The table remembers how many puts each day had and a digest of their ``seq`` numbers.  A run
+    merges the days for which these differ, so a late put counts whatever its ``seq``, and a rerun
+    writes nothing.  A day replaces its own batch.  Compaction is associative, so reading the table
+    equals compacting all puts at once.
     """
     loc = location or new_location(spark, "cells-merge")
     specs = _specs(spark, data_dir)
@@ -220,23 +220,20 @@ def cells_incremental_merge(spark: SparkSession, data_dir: str, location: str |
     def combine(rows: DataFrame) -> DataFrame:
         return compact(rows.select(*CELL_COLUMNS), small_specs, bound).select(*CELL_COLUMNS)
 
-    dated = _puts(spark, data_dir).withColumn("day", F.to_date("ts"))
-    known = applied.read()
-    if known is None:
-        known = spark.createDataFrame([], "day date, last bigint")
+    puts, day = _puts(spark, data_dir), F.to_date("ts")
+    digest = F.sum(F.xxhash64("seq").cast("decimal(38,0)")).alias("digest")
+    days, known = puts.groupBy(day.alias("day")).agg(F.count("*").alias("n"), digest), applied.read()
     # One row per day: a few thousand for a decade of puts.
-    known = known.groupBy("day").agg(F.max("last").alias("last"))
-    new = dated.join(F.broadcast(known), "day", "left").where(F.col("last").isNull() | (F.col("seq") > F.col("last")))
-    if not new.isEmpty():
-        days = new.groupBy("day").agg(F.max("seq").alias("last"), F.coalesce(F.first("last"), F.lit(0)).alias("after"))
-        days = spark.createDataFrame(days.collect(), "day date, last bigint, after bigint")
+    changed = (days if known is None else days.join(known, ["day", "n", "digest"], "left_anti")).collect()
+    if changed:
+        dates = [r.day for r in changed]
+        # The range of times reaches the scan and keeps it from the files of other days.
+        new = puts.where((F.col("ts") >= F.lit(min(dates)).cast("timestamp_ntz")) & (F.col("ts") < F.date_add(F.lit(max(dates)), 1).cast("timestamp_ntz")) & day.isin(dates))
         table.compact_if_many(combine, most=10_000)
-        rows = combine(new).withColumn("day", F.to_date("ts")).join(F.broadcast(days.select("day", "after")), "day")
-        table.write(rows.select(*CELL_COLUMNS, "day", "after").repartition("day"),
-                    F.concat_ws("-", F.col("day").cast("string"), F.col("after").cast("string")))
-        applied.write(days.select("day", "last").coalesce(1), uuid.uuid4().hex)
+        table.write(combine(new).repartition(day), day.cast("string"))
+        applied.write(spark.createDataFrame(changed, days.schema).coalesce(1), uuid.uuid4().hex)
     stored = table.read()
-    return combine(new if stored is None else stored)
+    return combine(puts if stored is None else stored)
 
 
 CELLS_INCREMENTAL_MERGE_SQL = CELLS_CTE + """

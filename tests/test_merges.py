@@ -56,6 +56,15 @@ def test_cell_batches_take_late_puts_and_rerun_without_change(spark, tmp_path):
         assert DeltaTable(spark, f"{loc}/cells").batches() == batches
 
 
+def test_late_puts_count_whatever_their_number(spark, tmp_path):
+    """Puts arrive in reverse order of seq, so every later one is below what its day has applied."""
+    rows, loc = _puts(), str(tmp_path / "m")
+    specs = spark.createDataFrame(SPECS, "family string, max_versions int")
+    for n in (250, 100, 0):
+        data = _cell_data(spark, tmp_path / str(n), rows[n:])
+        assert _merge(spark, data, loc) == _key(compact(spark.createDataFrame(rows[n:], SCHEMA), specs).collect())
+
+
 def test_ratings_of_new_files_are_merged(spark, tmp_path):
     line = '{"movie":"1","rate":"%d","timeStamp":"%d","uid":"%d"}'
     loc, got = str(tmp_path / "r"), []
