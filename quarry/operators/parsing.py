@@ -16,6 +16,8 @@ from quarry.functions.time import (ORDER_TIME_PATTERN, SEARCH_TIME_PATTERN,
 SEARCH_DAY_PATTERN = r"(?:^|/)(\d{8})/"
 FILE_MONTH_PATTERN = r"(?:^|/)(\d{6})/"
 SCORE_MONTH_PATTERN = r"month=([^/]*)/"
+#: Prices up to this length have at most 12 decimals and 13 digits, so a decimal holds them exactly.
+SHORT_PRICE = 13
 
 
 def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -94,7 +96,7 @@ def order_fields(lines: DataFrame) -> DataFrame:
         "price_text": price_text,
         "quantity_text": field(f, 5),
         "product_id": field(f, 6),
-        "price_dec": decimal_value(price_text, 27, 12),
+        "price_dec": F.when(F.length(price_text) <= SHORT_PRICE, decimal_value(price_text, 27, 12)),
         "unit_price": double_value(price_text),
         "quantity": strict_int(field(f, 5)),
     })
@@ -137,10 +139,41 @@ def valid_orders(df: DataFrame, on_bad_number: str = "drop") -> DataFrame:
 
 
 def revenue() -> Column:
-    """The sum of ``amount``, exact to the last decimal; prices of 16 digits and more before the
-    point, which ``amount`` leaves out, are added as doubles."""
-    beyond = F.sum(F.when(F.col("amount").isNull(), F.col("total")))
-    return F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)) + F.coalesce(beyond, F.lit(0.0))
+    """The sum of price times quantity over valid orders, exact to the last digit before it becomes a double.
+
+    It needs ``amount``, ``price_text``, ``quantity`` and ``total``.  Prices that are too long for
+    ``amount`` are summed by parts of 18 digits.  They count exactly with up to 26 digits before and 54
+    after the point, and as doubles beyond.
+    """
+    price = F.when(F.col("amount").isNull(), F.regexp_replace("price_text", r"[\x00-\x20+]", ""))
+    times = F.when(F.startswith(price, F.lit("-")), -F.col("quantity")).otherwise(F.col("quantity"))
+    whole, digits = F.regexp_extract(price, r"^-?0*([0-9]*)", 1), F.rpad(F.regexp_extract(price, r"\.([0-9]*)", 1), 54, "0")
+    parts = [F.when(F.length(whole) <= 26, whole), *(F.substring(digits, i, 18) for i in (1, 19, 37))]
+    sums = [F.coalesce(F.sum(F.concat(F.lit("0"), x).cast("decimal(27,0)") * times), F.lit(0)).cast("decimal(38,0)") for x in parts]
+    short = F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,12)")
+    beyond = F.coalesce(F.sum(F.when(F.length(whole) > 26, F.col("total"))), F.lit(0.0))
+    return F.when(F.count(price) == 0, short.cast("double")).otherwise(_nearest_double(short.cast("decimal(36,12)"), sums) + beyond)
+
+
+def _nearest_double(short: Column, sums: list[Column]) -> Column:
+    """The double nearest to short + sums[0] + sums[1] / 10**18 + sums[2] / 10**36 + ..."""
+    whole = F.floor(short).cast("decimal(24,0)")
+    millionths = ((short - whole).cast("decimal(13,12)") * F.lit(10**12)).cast("decimal(13,0)") * F.lit(10**6)
+    own = [sums[0] + whole, sums[1] + millionths, *sums[2:]]
+
+    def value(parts: list[Column]) -> tuple[Column, Column]:
+        """The part before the point, and the double, which is right unless that part is negative."""
+        carry, digits = F.lit(0).cast("decimal(38,0)"), []
+        for x in parts[:0:-1]:
+            x = (x + carry).cast("decimal(38,0)")
+            rest = F.pmod(x, F.lit(10**18)).cast("decimal(18,0)")
+            digits.insert(0, F.lpad(rest.cast("string"), 18, "0"))
+            carry = ((x - rest) / F.lit(10**18)).cast("decimal(38,0)")
+        top = (parts[0] + carry).cast("decimal(38,0)")
+        return top, F.concat(top.cast("string"), F.lit("."), *digits).cast("double")
+
+    (top, found), (_, opposite) = value(own), value([-x for x in own])
+    return F.when(top < 0, -opposite).otherwise(found)
 
 
 ORDER_COLUMNS = ["src_file", "byte_offset", "user_id", "order_time", "title", "unit_price",

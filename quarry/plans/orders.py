@@ -380,7 +380,7 @@ def order_warehouse_layers_job(spark: SparkSession, data_dir: str, output: str |
     out = output or new_location(spark, "order-layers")
     _orders(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/raw")
     once = spark.read.parquet(f"{out}/raw").groupBy("line").agg(F.min(F.struct("src_file", "byte_offset")).alias("at"))
-    clean = typed_orders(once.select("at.src_file", "at.byte_offset", "line")).select(*ORDER_COLUMNS, "amount")
+    clean = typed_orders(once.select("at.src_file", "at.byte_offset", "line")).select(*ORDER_COLUMNS, "amount", "price_text")
     clean.write.mode("errorifexists").parquet(f"{out}/clean")
     profile = spark.read.parquet(f"{out}/clean").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("product_id").alias("products"), revenue().alias("spend"),

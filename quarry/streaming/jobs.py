@@ -59,7 +59,7 @@ def _upsert_counts(spark: SparkSession, counts: DataFrame, key: str, output: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Update mode delivers each changed key's new running count from the state store,
         # so the newest count of a key is the one that holds.
-        store.compact_if_many(lambda rows: latest_counts(rows, key))
+        store.compact_if_many(lambda rows: latest_counts(rows, key), writing=str(batch_id))
         store.write(batch.withColumn("version", F.lit(batch_id)), str(batch_id))
     run_batches(counts, handle, checkpoint, output_mode="update")
 
@@ -112,7 +112,7 @@ def stream_monthly_top_orders(spark: SparkSession, source: str, output: str, che
         try:
             parsed.where(F.col("reason").isNotNull()).select("src_file", "byte_offset", "line", "reason") \
                 .write.mode("overwrite").parquet(_batch_dir(f"{output}/quarantine", batch_id))
-            store.compact_if_many(top)
+            store.compact_if_many(top, writing=str(batch_id))
             store.write(top(valid_orders(parsed)), str(batch_id))
         finally:
             parsed.unpersist()
@@ -152,7 +152,7 @@ def stream_cell_upsert(spark: SparkSession, source: str, specs: DataFrame, outpu
         cols = {n: F.when((F.col("family") == fam) & (F.col("qualifier") == q),
                           F.struct("ts", "seq", "value")) for n, (fam, q) in WIDE.items()}
         wide = accepted.select("row_key", *[c.alias(n) for n, c in cols.items()])
-        store.compact_if_many(_newest)
+        store.compact_if_many(_newest, writing=str(batch_id))
         store.write(_newest(wide), str(batch_id))
     run_batches(read_line_stream(spark, source, CELL_PUT_SCHEMA, files_per_batch), handle, checkpoint)
 

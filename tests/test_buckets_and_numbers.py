@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import glob
+import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
+from line_tables import lines_df
 from quarry.functions.json import json_fields
+from quarry.operators.parsing import revenue, typed_orders
 from quarry.operators.udfs import parse_rating_record
 from quarry.plans import ratings
 from quarry.sinks.tables import create_partitioned_bucketed_table, load_static_partition
@@ -47,3 +51,17 @@ def test_json_numbers_keep_their_digits(spark):
     got = spark.createDataFrame([(x,) for x in lines], "data string").select("data", json_fields("data", ["uid"])["uid"].alias("uid"), F.lit(1))
     assert {r.data: r.uid for r in got.collect()} == lines
     assert {x: parse_rating_record(x)[3] for x in lines} == lines
+
+
+def test_revenue_is_exact_to_the_last_digit(spark):
+    rnd = random.Random(5)
+    digits = lambda n: "".join(rnd.choices("0123456789", k=n))
+    prices = {
+        "tiny": ["0.0000000000004"] * 5, "plain": ["19.8", " 20 ", ".5", "7."], "cancels": ["123456789012345678901.5", "-123456789012345678901.25"],
+        "negative": ["-0.00000000000000000001", "-3.5"], "small": ["-5", "4.9999999999999999999999"], "huge": ["9" * 30],
+        **{f"r{i}": [rnd.choice("+-") * rnd.randint(0, 1) + digits(rnd.randint(1, 22)) + "." + digits(rnd.randint(0, 50)) for _ in range(9)] for i in range(20)},
+    }
+    lines = [f"{user}\t2015-01-02 10:00:00.000\tt\t{price}\t{i % 3 + 1}\tp" for user, some in prices.items() for i, price in enumerate(some)]
+    got = {r.user_id: r.revenue for r in typed_orders(lines_df(spark, lines)).groupBy("user_id").agg(revenue().alias("revenue")).collect()}
+    exact = {user: float(sum(Fraction(x.strip().rstrip(".")) * (i % 3 + 1) for i, x in enumerate(some))) for user, some in prices.items()}
+    assert got == exact

@@ -95,6 +95,19 @@ def test_delta_table_replays_and_folds(spark, tmp_path):
     assert sorted(r.total for r in top(table.read()).collect()) == [1.0, 70.0, 100.0]
 
 
+def test_a_batch_written_again_after_a_fold_counts_once(spark, tmp_path):
+    """A run stops after it wrote batch 1 and before it was recorded; the next run folds, then writes it again."""
+    table = DeltaTable(spark, str(tmp_path / "t"))
+    totals = lambda *values: spark.createDataFrame([("u", "201412", x) for x in values], "user_id string, year_month string, total double")
+    top = lambda rows: top_orders(rows).select("user_id", "year_month", "total")
+    table.write(totals(50.0), "0")
+    for _ in range(2):
+        table.compact_if_many(top, most=1, writing="1")
+        table.write(totals(100.0), "1")
+    assert table.generation() == 1
+    assert sorted(r.total for r in top(table.read()).collect()) == [50.0, 100.0]
+
+
 def test_one_file_per_bucket_and_year(spark, tmp_path):
     rows = spark.range(400).selectExpr("cast(id % 40 as string) uid", "cast(2000 + id % 2 as string) year").repartition(8)
     partitioned_bucketed_table(rows, "bucket_files_test", ["year"], "uid", 3, str(tmp_path / "b"))
