@@ -96,7 +96,7 @@ def order_fields(lines: DataFrame) -> DataFrame:
         "price_text": price_text,
         "quantity_text": field(f, 5),
         "product_id": field(f, 6),
-        "price_dec": F.when(F.length(price_text) <= SHORT_PRICE, decimal_value(price_text, 27, 12)),
+        "price_dec": F.when(F.octet_length(price_text) <= SHORT_PRICE, decimal_value(price_text, 27, 12)),
         "unit_price": double_value(price_text),
         "quantity": strict_int(field(f, 5)),
     })
@@ -145,7 +145,7 @@ def revenue() -> Column:
     ``amount`` are summed by parts of 18 digits.  They count exactly with up to 26 digits before and 54
     after the point, and as doubles beyond.
     """
-    price = F.when(F.col("amount").isNull(), F.regexp_replace("price_text", r"[\x00-\x20+]", ""))
+    price = F.when(F.octet_length("price_text") > SHORT_PRICE, F.regexp_replace("price_text", r"[\x00-\x20+]", ""))
     times = F.when(F.startswith(price, F.lit("-")), -F.col("quantity")).otherwise(F.col("quantity"))
     whole, digits = F.regexp_extract(price, r"^-?0*([0-9]*)", 1), F.rpad(F.regexp_extract(price, r"\.([0-9]*)", 1), 54, "0")
     parts = [F.when(F.length(whole) <= 26, whole), *(F.substring(digits, i, 18) for i in (1, 19, 37))]
@@ -159,21 +159,21 @@ def _nearest_double(short: Column, sums: list[Column]) -> Column:
     """The double nearest to short + sums[0] + sums[1] / 10**18 + sums[2] / 10**36 + ..."""
     whole = F.floor(short).cast("decimal(24,0)")
     millionths = ((short - whole).cast("decimal(13,12)") * F.lit(10**12)).cast("decimal(13,0)") * F.lit(10**6)
-    own = [sums[0] + whole, sums[1] + millionths, *sums[2:]]
-
-    def value(parts: list[Column]) -> tuple[Column, Column]:
-        """The part before the point, and the double, which is right unless that part is negative."""
-        carry, digits = F.lit(0).cast("decimal(38,0)"), []
-        for x in parts[:0:-1]:
-            x = (x + carry).cast("decimal(38,0)")
-            rest = F.pmod(x, F.lit(10**18)).cast("decimal(18,0)")
-            digits.insert(0, F.lpad(rest.cast("string"), 18, "0"))
-            carry = ((x - rest) / F.lit(10**18)).cast("decimal(38,0)")
-        top = (parts[0] + carry).cast("decimal(38,0)")
-        return top, F.concat(top.cast("string"), F.lit("."), *digits).cast("double")
-
-    (top, found), (_, opposite) = value(own), value([-x for x in own])
-    return F.when(top < 0, -opposite).otherwise(found)
+    parts = F.array(*(x.cast("decimal(38,0)") for x in [*sums[:1:-1], sums[1] + millionths, sums[0] + whole]))
+
+    def step(done: Column, part: Column) -> Column:
+        """Keep 18 digits of a part and carry what is above them."""
+        rest = F.pmod(part + done["carry"], F.lit(10**18)).cast("decimal(18,0)")
+        above = ((part + done["carry"] - rest) / F.lit(10**18)).cast("decimal(38,0)")
+        return F.struct(above.alias("carry"), F.concat(F.lpad(rest.cast("string"), 18, "0"), done["digits"]).alias("digits"))
+
+    def value(parts: Column) -> Column:
+        """The double, or null if it is negative."""
+        start = F.struct(F.lit(0).cast("decimal(38,0)").alias("carry"), F.lit("").alias("digits"))
+        text = lambda x: F.concat(x["carry"].cast("string"), F.substring(x["digits"], 1, 18), F.lit("."), F.substring(x["digits"], 19, 99))
+        return F.aggregate(parts, start, step, lambda x: F.when(x["carry"] >= 0, text(x).cast("double")))
+
+    return F.coalesce(value(parts), -value(F.transform(parts, lambda x: -x)))
 
 
 ORDER_COLUMNS = ["src_file", "byte_offset", "user_id", "order_time", "title", "unit_price",
