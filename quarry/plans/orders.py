@@ -415,3 +415,23 @@ SELECT lookup, src_file, byte_offset, user_id, product_id, order_time, unit_pric
 FROM orders, (VALUES ('user'), ('product')) AS l(lookup)
 WHERE CASE lookup WHEN 'user' THEN user_id = '99990000001' ELSE product_id = '89990000042' END
 """
+
+
+def order_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that a user ordered in the same calendar month, by how many users.
+
+    Each basket meets itself item by item, so a basket of many products spreads over many tasks.
+    """
+    baskets = freeze(typed_orders(_orders(spark, data_dir)).select("user_id", "order_month", "product_id").distinct(), "baskets")
+    other = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = baskets.withColumnRenamed("product_id", "product_a").join(other, ["user_id", "order_month"]).where("product_a < product_b")
+    # A user counts once, in however many months.
+    return (pairs.select("product_a", "product_b", "user_id").distinct()
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("users")))
+
+
+ORDER_BASKET_PAIRS_SQL = ORDER_VALID_CTE + """
+, b AS (SELECT DISTINCT user_id, month, product_id FROM orders)
+SELECT a.product_id AS product_a, b.product_id AS product_b, CAST(count(DISTINCT a.user_id) AS BIGINT) AS users
+FROM b a JOIN b ON a.user_id = b.user_id AND a.month = b.month AND a.product_id < b.product_id GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ from quarry.operators.aggregates import share_of_total
 from quarry.operators.cleaning import count_malformed, observed_clean
 from quarry.operators.parsing import SEARCH_DAY_PATTERN, clean_searches, search_fields, typed_searches
 from quarry.operators.ranking import top_k, top_n_per_group
+from quarry.operators.sessions import join_days, sessions_by_day, steps
 from quarry.operators.sketches import frequent_items
 from quarry.session import new_location
 from quarry.sinks.tables import rewrite_splittable
@@ -415,17 +416,48 @@ def search_sessions_per_user(spark: SparkSession, data_dir: str, gap_minutes: in
     """Each user's timed clean searches in sessions that a gap of ``gap_minutes`` or more ends."""
     timed = typed_searches(_search(spark, data_dir)).where(F.col("event_time").isNotNull()).select(
         "user_id", "event_time", "src_file", "byte_offset", "query")
-    order = Window.partitionBy("user_id").orderBy("event_time", "src_file", "byte_offset")
-    before = F.lag("event_time").over(order)
-    starts = before.isNull() | (F.col("event_time") >= before + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"))
-    numbered = timed.withColumn("new", starts.cast("bigint")).withColumn("session", F.sum("new").over(order))
     place = F.struct("event_time", "src_file", "byte_offset", "query")
-    return numbered.groupBy("user_id", "session").agg(
-        F.min(place).alias("a"), F.max(place).alias("z"), F.count(F.lit(1)).alias("searches")).select(
+    ends = [F.min("a").alias("a"), F.max("z").alias("z"), F.sum("searches").alias("searches")]
+    cut = sessions_by_day(timed, "user_id", "event_time", ["src_file", "byte_offset"], gap_minutes)
+    parts = cut.groupBy("user_id", "day", "part").agg(F.min(place).alias("a"), F.max(place).alias("z"), F.count(F.lit(1)).alias("searches"))
+    return join_days(parts, "user_id", "a.event_time", "z.event_time", gap_minutes).groupBy("user_id", "session").agg(*ends).select(
         "user_id", "session", F.col("a.event_time").alias("start_time"), F.col("z.event_time").alias("end_time"),
         "searches", F.col("a.query").alias("first_query"), F.col("z.query").alias("last_query"))
 
 
+def search_query_refinements(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """How often one query follows another within a user's session, by how many users, and its share of what follows."""
+    timed = typed_searches(_search(spark, data_dir)).where(F.col("event_time").isNotNull()).select(
+        "user_id", "event_time", "src_file", "byte_offset", "query")
+    found = steps(timed, "user_id", "event_time", ["src_file", "byte_offset"], "query", gap_minutes)
+    # Each user's steps are counted first, so a frequent pair sends one row per user.
+    pairs = (found.groupBy("item", "next_item", "user_id").agg(F.count(F.lit(1)).alias("times"))
+             .groupBy("item", "next_item").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("users")))
+    share = F.col("times") / F.sum("times").over(Window.partitionBy("item"))
+    return pairs.select(F.col("item").alias("query"), F.col("next_item").alias("next_query"), "times", "users", share.alias("share"))
+
+
+SEARCH_TIMED_CTE = SEARCH_CLEAN_CTE + r"""
+, timed AS (SELECT *, try_strptime(event_text, '%Y-%m-%d %H:%M:%S') AS moment FROM clean
+            WHERE regexp_full_match(event_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime(event_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+begun AS (SELECT *, coalesce(moment >= lag(moment) OVER w + INTERVAL 30 MINUTE, true) AS new FROM timed WINDOW w AS (PARTITION BY user_id ORDER BY moment, src_file, byte_offset)),
+sessions AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_id ORDER BY moment, src_file, byte_offset) AS session FROM begun)
+"""
+
+SEARCH_SESSIONS_PER_USER_SQL = SEARCH_TIMED_CTE + """
+SELECT user_id, CAST(session AS BIGINT) AS session, min(moment) AS start_time, max(moment) AS end_time, CAST(count(*) AS BIGINT) AS searches,
+       first(query ORDER BY moment, src_file, byte_offset) AS first_query, last(query ORDER BY moment, src_file, byte_offset) AS last_query
+FROM sessions GROUP BY user_id, session
+"""
+
+SEARCH_QUERY_REFINEMENTS_SQL = SEARCH_TIMED_CTE + """
+, s AS (SELECT user_id, query, lead(query) OVER (PARTITION BY user_id, session ORDER BY moment, src_file, byte_offset) AS next_query
+        FROM sessions WHERE query <> ''),
+p AS (SELECT query, next_query, count(*) AS times, count(DISTINCT user_id) AS users FROM s WHERE query <> next_query GROUP BY ALL)
+SELECT query, next_query, CAST(times AS BIGINT) AS times, CAST(users AS BIGINT) AS users, times / sum(times) OVER (PARTITION BY query) AS share FROM p
+"""
+
+
 def trending_queries_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` queries of each log day whose searches rose most against the day before.
 
