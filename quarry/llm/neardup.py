@@ -144,7 +144,8 @@ def find_groups(docs: DataFrame, column: str, size: int, similarity: float) -> N
     bands = (rows.where("__set is not null").groupBy("__set").agg(F.first("__bands").alias("bands"))
              .select(F.col("__set").alias("b"), F.posexplode("bands").alias("band", "value")))
     several = bands.groupBy("band", "value").agg(F.min("b").alias("a"), F.max("b").alias("z")).where("a < z").drop("z")
-    buckets = bands.join(several, ["band", "value"])
+    # Few bands are shared; these are kept, since all bands together outweigh the texts.
+    buckets = stored(bands.join(several, ["band", "value"]), "buckets")
     pairs = stored(buckets.where("a <> b").select("a", "b").distinct(), "candidates")
     chosen = (rows.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), F.col("__set") == F.col("id"))
               .groupBy("id").agg(F.min("__row").alias("__row")))
