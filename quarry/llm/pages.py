@@ -23,6 +23,8 @@ from quarry.session import table_path
 MIN_PAGES = 3
 #: The share of a host's different pages that hold a template.
 MIN_SHARE = 0.1
+#: Templates of all hosts that are sent to every task; with more of them, each page is joined with its own.
+MOST_SHARED = 500_000
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -201,14 +203,22 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", min_pag
     large = seen.groupBy("host").agg((contents * min_share).alias("least")).where(F.col("least") > min_pages)
     shared = (seen.groupBy("host", "subtree").agg(contents.alias("n")).where(F.col("n") >= min_pages).join(large, "host", "left")
               .where(F.col("least").isNull() | (F.col("n") >= F.col("least"))).select("host", "subtree"))
-    templates = (seen.join(shared, ["host", "subtree"]).groupBy(F.col("page").alias("__page"))
-                 .agg(F.collect_set("subtree").alias("__templates")))
-
-    def compute(texts, known):
-        return [[main_text(parse(x.decode("utf-8", "replace")), set(t or ())) for x, t in zip(texts, known, strict=True)]]
-
-    return (with_text_columns(keyed.join(templates, "__page", "left"), html, "main_text string", lambda: compute, "__templates")
-            .drop("__page", "__host", "__templates"))
+    shared = stored(shared, "templates")
+    extract = lambda x, known: main_text(parse(x.decode("utf-8", "replace")), known)
+    if shared.count() <= MOST_SHARED:
+        # Pages stay where they are, and the templates come to them.
+        by_host: dict[str, set[int]] = {}
+        for r in shared.collect():
+            by_host.setdefault(r.host, set()).add(r.subtree)
+        everywhere = pages.sparkSession.sparkContext.broadcast(by_host)
+        beside = "__host"
+        compute = lambda texts, hosts: [[extract(x, everywhere.value.get(h, set())) for x, h in zip(texts, hosts, strict=True)]]
+    else:
+        templates = (seen.join(shared, ["host", "subtree"]).groupBy(F.col("page").alias("__page"))
+                     .agg(F.collect_set("subtree").alias("__templates")))
+        keyed, beside = keyed.join(templates, "__page", "left"), "__templates"
+        compute = lambda texts, known: [[extract(x, set(t or ())) for x, t in zip(texts, known, strict=True)]]
+    return with_text_columns(keyed, html, "main_text string", lambda: compute, beside).drop("__page", "__host", "__templates")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -305,3 +305,14 @@ def test_templates_are_a_share_of_different_pages(spark):
 
 def test_digest_of_an_empty_text(spark):
     assert hashlib.sha256(bpe.Codec({bytes([i]): i for i in range(256)}).encode("")).hexdigest().startswith("e3b0c442")
+
+
+def test_templates_that_are_joined_and_those_that_are_sent_agree(spark, monkeypatch):
+    html = "<div class=x><p>Our site {0}</p></div><div><p>Story number {1} of this site, told at length.</p></div>"
+    rows = [(i, f"http://h{i % 3}/p{i}", html.format(i % 3, i)) for i in range(30)] + [(30, None, None), (31, "http://h1/", "")]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    sent = sorted(map(tuple, found.select("page_id", "main_text").collect()))
+    monkeypatch.setattr(pages, "MOST_SHARED", 0)
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    assert sent == sorted(map(tuple, found.select("page_id", "main_text").collect()))
+    assert sent[4] == (4, "Story number 4 of this site, told at length.")
