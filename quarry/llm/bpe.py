@@ -16,6 +16,7 @@ import struct
 from heapq import heappop, heappush
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from quarry.session import table_path
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 2_000_000
+#: What the ids kept by a worker may take, and about what a piece takes besides its characters and ids.
+CACHED_BYTES, PIECE_BYTES = 160 << 20, 180
 _BIT = [1 << i for i in range(1 << 13)]
 
 
@@ -111,6 +113,7 @@ class Codec(dict):
         super().__init__()
         self.ranks, self.find = ranks, regex.compile(SPLIT).findall
         self.tokens = dict(zip(ranks.values(), ranks.keys(), strict=True))
+        self.size = 0
 
     def pack_word(self, word: str) -> bytes:
         ids = merge(word.encode("utf-8", "replace"), self.ranks)
@@ -120,13 +123,16 @@ class Codec(dict):
         return b"".join([self.pack_word(word) for word in self.find(text)])
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
+        if self.size >= CACHED_BYTES:
             self.clear()
+            self.size = 0
         first, *rest = self.find(" " + piece)
         # A word with a mark after it shares the ids of the word alone.
         ids = self[first[1:]] + b"".join(map(self.pack_word, rest)) if rest and len(first) > 1 else b"".join(
             map(self.pack_word, (first, *rest)))
-        self[piece] = ids
+        if len(piece) < CACHED_BYTES >> 10:
+            self[piece] = ids
+            self.size += PIECE_BYTES + len(piece) + len(ids)
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -147,6 +153,9 @@ _codecs: dict[str, Codec] = {}
 def codec(path: str) -> Codec:
     """The codec of a rank file, read once per worker."""
     if path not in _codecs:
+        # Memory that earlier work of this process has freed goes back to the machine first.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         _codecs[path] = Codec(read_ranks(path))
     return _codecs[path]
 
