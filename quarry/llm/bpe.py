@@ -16,7 +16,6 @@ import struct
 from heapq import heappop, heappush
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,9 +152,6 @@ _codecs: dict[str, Codec] = {}
 def codec(path: str) -> Codec:
     """The codec of a rank file, read once per worker."""
     if path not in _codecs:
-        # Memory that earlier work of this process has freed goes back to the machine first.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
         _codecs[path] = Codec(read_ranks(path))
     return _codecs[path]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -20,6 +21,13 @@ Columns = Sequence[Sequence]
 Compute = Callable[..., Columns]
 
 
+def free_memory() -> None:
+    """Give freed memory back to the machine: Python workers outlive their tasks, and the next stage may use other ones."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Parts of a batch with about SLICE_BYTES of text each, and their texts as bytes (empty for null)."""
     texts = [x or b"" for x in pc.cast(batch.column(column), pa.binary()).to_pylist()]
@@ -53,13 +61,17 @@ def with_text_columns(docs: DataFrame, column: str, fields: str, prepare: Callab
     rows = docs.select(*kept, docs[column].alias(source)) if source != column else docs.select(*kept)
     schema = StructType([f for f in rows.schema.fields if f.name != "__text"] + added.fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
             for part, texts in slices(batch, source):
                 new = record_batch(fields, compute(texts, part.column(beside).to_pylist()) if beside else compute(texts))
                 yield pa.RecordBatch.from_arrays([*(part.column(x) for x in kept), *new.columns], names=schema.names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from parts(batches)
+        free_memory()
+
     return rows.mapInArrow(run, schema)
 
 
@@ -70,5 +82,6 @@ def map_texts(docs: DataFrame, column: str, fields: str,
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in run(part for batch in batches for part in slices(batch, column)):
             yield record_batch(fields, columns)
+        free_memory()
 
     return docs.mapInArrow(whole, fields)
