@@ -26,7 +26,7 @@ from quarry.session import table_path
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: What the ids kept by a worker may take, and about what a piece takes besides its characters and ids.
-CACHED_BYTES, PIECE_BYTES = 160 << 20, 180
+CACHED_BYTES, PIECE_BYTES = 400 << 20, 180
 _BIT = [1 << i for i in range(1 << 13)]
 
 
