@@ -1,14 +1,19 @@
 """Scoring texts with a class-based n-gram model.
 
 The probability of a word is that of its class after the class before it, times that of the word
-within its class.  Exchange clustering finds the classes: frequent words move between classes while
-that raises the likelihood of the corpus, and every other word then joins the class that explains
-best what it follows.  Words that training saw once form a class of their own, which also stands for
-words it never saw.
+within its class.  Exchange clustering finds the classes: in each sweep, every word that training saw
+twice or more moves to the class that makes the corpus likeliest, given what the word follows.  Words
+that training saw once form a class of their own, which also stands for words it never saw.
+
+What a word follows is counted by context: the start of a text and each of the most frequent words is
+one of its own, and all other words share the remaining ones by hash.  So what a sweep must know of
+the whole corpus is a table of contexts and classes, whose size does not depend on the corpus; the
+words themselves stay in Spark, each with its contexts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,43 +27,47 @@ from quarry.llm.language import held_out
 from quarry.llm.wordhash import words_of
 from quarry.session import table_path
 
-#: How many frequent words are clustered by exchange, and into how many classes.
-CORE_WORDS = 400
-CLASSES = 24
+CLASSES = 120
 RARE, END = CLASSES, CLASSES + 1
 KINDS = CLASSES + 2
-SWEEPS = 8
+SWEEPS = 4
 SMOOTHING = 5.0
-
-
-def exchange_clusters(follows: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
-    """A class for each word, from how often each (column) follows each (row).
-
-    Words begin in turn by rank.  A sweep moves each word to the class where the likelihood of
-    words given the word before them is highest, until a sweep moves none.
+#: Contexts: those of frequent words, those that other words share, and the start of a text.
+FREQUENT, SHARED = 400, 111
+START = FREQUENT + SHARED
+CONTEXTS = START + 1
+#: About how many counts are compared with all classes at a time.
+BLOCK_COUNTS = 1 << 14
+
+
+def exchange(kinds: np.ndarray, word: np.ndarray, context: np.ndarray, times: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class of each word in which its contexts are likeliest, given where all other words are.
+
+    word (sorted), context and times say how often each word follows each context; kinds are the
+    words' classes so far, and table counts the classes (columns) after each context (rows).  A
+    class's share of a context is smoothed by that of all words, so an empty class draws few.  As
+    the shares stay as they are meanwhile, any number of words can move at once.  RARE is the class
+    of words without a place yet, which none moves to.
     """
-    n = follows.shape[1]
-    group = np.arange(n) % classes
-    table = np.zeros((len(follows), classes))
-    np.add.at(table.T, group, follows.T)
-    entropy = lambda x: x * np.log(np.maximum(x, 1))
-    for _ in range(sweeps):
-        moved = 0
-        for w in range(n):
-            column = follows[:, w]
-            rows = np.flatnonzero(column)
-            if not len(rows):
-                continue
-            table[:, group[w]] -= column
-            part, size = table[rows], table.sum(0)
-            gain = ((entropy(part + column[rows, None]) - entropy(part)).sum(0) - entropy(size + column.sum()) + entropy(size))
-            best = int(gain.argmax())
-            moved += best != group[w]
-            group[w] = best
-            table[:, best] += column
-        if not moved:
-            break
-    return group
+    best, sizes = kinds.copy(), table.sum(0)
+    usual = SMOOTHING * (table.sum(1) + 1) / (table.sum() + len(table))
+    shares = np.log((table[:, :RARE] + usual[:, None]) / (sizes[:RARE] + SMOOTHING))
+    begins = np.flatnonzero(np.diff(word, prepend=-1))
+    ends, low = np.append(begins[1:], len(word)), 0
+    while low < len(begins):
+        high = max(low + 1, int(np.searchsorted(ends, begins[low] + BLOCK_COUNTS, "right")))
+        first, part = begins[low:high], slice(begins[low], ends[high - 1])
+        low = high
+        at, n, rows = word[first], times[part], context[part]
+        fit = np.add.reduceat(shares[rows] * n[:, None], first - first[0])
+        # In its own class, a word is compared with the others only.
+        placed = np.flatnonzero(kinds[at] != RARE)
+        own, total = kinds[word[part]], np.add.reduceat(n, first - first[0])
+        rest = n * np.log(np.maximum(table[rows, own] - n, 0) + usual[rows])
+        alone = np.add.reduceat(rest, first - first[0]) - total * np.log(np.maximum(sizes[kinds[at]] - total, 0) + SMOOTHING)
+        fit[placed, kinds[at[placed]]] = alone[placed]
+        best[at] = fit.argmax(1)
+    return best
 
 
 @dataclass
@@ -107,15 +116,15 @@ def vocabulary_totals(vocabulary: DataFrame, texts: int) -> tuple[Totals, np.nda
         for batch in batches:
             for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
                 keys, counts = np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)
-                top = np.argsort(-counts, kind="stable")[:CORE_WORDS]
+                top = np.argsort(-counts, kind="stable")[:FREQUENT]
                 yield record_batch("word bigint,n bigint", [keys[top], counts[top]])
 
     found = vocabulary.mapInArrow(sums, "words bigint, known bigint, once bigint, twice bigint").agg(
         *(F.coalesce(F.sum(x), F.lit(0)) for x in ("words", "known", "once", "twice"))).first()
-    core = vocabulary.mapInArrow(frequent, "word bigint, n bigint").orderBy(F.desc("n"), "word").limit(CORE_WORDS).collect()
+    top = vocabulary.mapInArrow(frequent, "word bigint, n bigint").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     ends = texts > 0
     return (Totals(found[0] + texts, found[1] + ends, found[2], found[3], texts),
-            np.array([r.word for r in core], np.int64).view(np.uint64))
+            np.array([r.word for r in top], np.int64).view(np.uint64))
 
 
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -126,69 +135,138 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def core_classes(training: DataFrame, core: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of the frequent words (in order of their hashes), from all pairs of them in training.
+def context_counts(training: DataFrame, vocabulary: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """The vocabulary, without classes yet, and how often each recurring word follows each context.
 
-    Also the log probability of each class (row) before each other, for the words that are not clustered.
+    In each bucket, word (places among its keys, sorted), context and times are arrays of equal length.
     """
-    n = len(core)
 
-    def pairs(parts):
-        total = np.zeros(n * n, np.int64)
+    def follow(parts):
         for _, texts in parts:
             words = words_of(texts, lower=True)
-            at, owner = find(core, words.hashes), words.owner()
-            both = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0) & (owner[:-1] == owner[1:])) if len(at) else at
-            total += np.bincount(at[both] * n + at[both + 1], minlength=n * n)
+            if not len(words.hashes):
+                continue
+            at = find(frequent, words.hashes)
+            own = np.where(at >= 0, at, FREQUENT + (words.hashes % np.uint64(SHARED)).astype(np.int64))
+            before = np.concatenate([[START], own[:-1]])
+            before[words.offsets[:-1][words.lengths() > 0]] = START
+            keys, inverse = np.unique(words.hashes, return_inverse=True)
+            pairs, times = np.unique(inverse * CONTEXTS + before, return_counts=True)
+            ends = np.searchsorted(pairs, np.arange(len(keys) + 1) * CONTEXTS)
+            found = list(by_bucket(keys, buckets))
+            spans = [slice(ends[s.start], ends[s.stop]) for _, s in found]
+            yield ([b for b, _ in found], [keys[s].tobytes() for _, s in found],
+                   [np.diff(ends[s.start : s.stop + 1]).astype(np.uint16).tobytes() for _, s in found],
+                   [(pairs[s] % CONTEXTS).astype(np.uint16).tobytes() for s in spans],
+                   [times[s].astype(np.uint32).tobytes() for s in spans])
+
+    def gather(left: pa.Table, right: pa.Table) -> pa.Table:
+        result = []
+        for bucket, keys, counts in zip(*(left.column(x).to_pylist() for x in ("bucket", "keys", "counts")), strict=True):
+            words, recurs = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64) > 1
+            pairs, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for k, s, c, n in zip(*(right.column(x).to_pylist() for x in ("keys", "sizes", "context", "times")), strict=True):
+                at = np.repeat(np.searchsorted(words, np.frombuffer(k, np.uint64)), np.frombuffer(s, np.uint16))
+                kept = recurs[at]
+                pairs.append(at[kept] * CONTEXTS + np.frombuffer(c, np.uint16)[kept])
+                times.append(np.frombuffer(n, np.uint32)[kept])
+            pairs, inverse = np.unique(np.concatenate(pairs), return_inverse=True)
+            times = np.bincount(inverse, np.concatenate(times), len(pairs)).astype(np.int64)
+            kinds = np.full(len(words), RARE, np.uint8)
+            result.append((bucket, keys, counts, kinds.tobytes(), (pairs // CONTEXTS).astype(np.int32).tobytes(),
+                           (pairs % CONTEXTS).astype(np.uint16).tobytes(), times.tobytes()))
+        return pa.Table.from_batches([record_batch(CLUSTERED, list(zip(*result, strict=True)) or [[]] * 7)])
+
+    seen = map_texts(training, "text", "bucket int, keys binary, sizes binary, context binary, times binary", follow)
+    return vocabulary.groupBy("bucket").cogroup(seen.groupBy("bucket")).applyInArrow(gather, CLUSTERED)
+
+
+CLUSTERED = "bucket int, keys binary, counts binary, kinds binary, word binary, context binary, times binary"
+
+
+def unpack_contexts(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """keys, kinds, word, context and times of each bucket."""
+    fields = {"keys": np.uint64, "kinds": np.uint8, "word": np.int32, "context": np.uint16, "times": np.int64}
+    for row in zip(*(batch.column(x).to_pylist() for x in fields), strict=True):
+        yield [np.frombuffer(x, t) for x, t in zip(row, fields.values(), strict=True)]
+
+
+def count_classes(kinds: np.ndarray, word: np.ndarray, context: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How often a word of each class (column) follows each context (row)."""
+    cells = context.astype(np.int64) * (CLASSES + 1) + kinds[word]
+    return np.bincount(cells, times, CONTEXTS * (CLASSES + 1)).reshape(CONTEXTS, -1)
+
+
+def class_table(clustered: DataFrame) -> np.ndarray:
+    """The class counts of the whole vocabulary."""
+
+    def add(batches):
+        total = np.zeros((CONTEXTS, CLASSES + 1))
+        for batch in batches:
+            for _, *row in unpack_contexts(batch):
+                total += count_classes(*row)
         seen = np.flatnonzero(total)
-        yield seen, total[seen]
+        yield record_batch("cell int,n bigint", [seen, total.reshape(-1)[seen].astype(np.int64)])
 
-    rows = map_texts(training, "text", "pair bigint, n bigint", pairs).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    follows = np.zeros(n * n)
-    follows[rows.pair.to_numpy(np.int64)] = rows.n
-    group = exchange_clusters(follows.reshape(n, n))
-    of_class = np.eye(CLASSES)[group]
-    between = of_class.T @ follows.reshape(n, n) @ of_class + 0.1
-    return group, np.log(between / between.sum(0))
+    table = np.zeros(CONTEXTS * (CLASSES + 1))
+    for r in clustered.mapInArrow(add, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        table[r.cell] = r.n
+    return table.reshape(CONTEXTS, -1)
 
 
-def classify(training: DataFrame, vocabulary: DataFrame, core: np.ndarray, group: np.ndarray, affinity: np.ndarray, buckets: int) -> DataFrame:
-    """The vocabulary with a class for each word.
+def cluster_frequent(clustered: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First classes of the frequent words (sorted hashes), and the class counts of these words alone.
 
-    A word outside the core joins the class that most often follows what it follows.
+    They move one after another, as each changes the counts a lot.  At most FREQUENT * CONTEXTS
+    counts come here for it.
     """
 
-    def follow(parts):
-        for _, texts in parts:
-            words = words_of(texts, lower=True)
-            at, owner = find(core, words.hashes), words.owner()
-            after = np.flatnonzero((at[:-1] >= 0) & (at[1:] < 0) & (owner[:-1] == owner[1:])) if len(at) else at
-            keys, inverse = np.unique(words.hashes[after + 1], return_inverse=True)
-            seen, counts = np.unique(inverse * CLASSES + group[at[after]], return_counts=True)
-            where, before = seen // CLASSES, (seen % CLASSES).astype(np.uint8)
-            keys = keys[where]
-            found = list(by_bucket(keys, buckets))
-            yield ([b for b, _ in found], [keys[s].tobytes() for _, s in found], [before[s].tobytes() for _, s in found],
-                   [counts[s].astype(np.uint32).tobytes() for _, s in found])
+    def pick(batches):
+        for batch in batches:
+            for keys, _, word, context, times in unpack_contexts(batch):
+                at = find(frequent, keys)[word]
+                has = at >= 0
+                yield record_batch("word int,context int,times bigint", [at[has], context[has], times[has]])
+
+    rows = clustered.mapInArrow(pick, "word int, context int, times bigint").toPandas().sort_values(["word", "context"])
+    word, context, times = (rows[x].to_numpy(np.int64) for x in rows)
+    kinds = np.arange(len(frequent)) % CLASSES
+    table = count_classes(kinds, word, context, times)
+    edges = np.searchsorted(word, np.arange(len(frequent) + 1))
+    for _ in range(SWEEPS):
+        for w in np.flatnonzero(np.diff(edges)):
+            part = slice(edges[w], edges[w + 1])
+            best = exchange(kinds, word[part], context[part], times[part], table)[w]
+            table[context[part], kinds[w]] -= times[part]
+            table[context[part], best] += times[part]
+            kinds[w] = best
+    return kinds, table
+
+
+def cluster(clustered: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The vocabulary with a class for each word.
 
-    def choose(left: pa.Table, right: pa.Table) -> pa.Table:
-        result = []
-        for bucket, keys, counts in zip(*(left.column(x).to_pylist() for x in ("bucket", "keys", "counts")), strict=True):
-            words, n = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)
-            score = np.zeros((len(words), CLASSES))
-            for k, b, c in zip(*(right.column(x).to_pylist() for x in ("keys", "before", "counts")), strict=True):
-                k, b, c = np.frombuffer(k, np.uint64), np.frombuffer(b, np.uint8), np.frombuffer(c, np.uint32)
-                np.add.at(score, np.searchsorted(words, k), affinity[b] * c[:, None])
-            kind = score.argmax(1).astype(np.uint8)
-            at = find(core, words)
-            kind = np.where(n == 1, RARE, np.where(at >= 0, group[at], kind)).astype(np.uint8)
-            result.append((bucket, keys, counts, kind.tobytes()))
-        return pa.Table.from_batches([record_batch("bucket int,keys binary,counts binary,kinds binary",
-                                                   list(zip(*result, strict=True)) or [[]] * 4)])
-
-    contexts = map_texts(training, "text", "bucket int, keys binary, before binary, counts binary", follow)
-    return (vocabulary.groupBy("bucket").cogroup(contexts.groupBy("bucket"))
-            .applyInArrow(choose, "bucket int, keys binary, counts binary, kinds binary"))
+    The frequent words begin where they suit each other.  In each of SWEEPS sweeps, every recurring
+    word of the corpus may move, the frequent ones included.
+    """
+    first, table = cluster_frequent(clustered, frequent)
+    for sweep in range(SWEEPS):
+        shared = clustered.sparkSession.sparkContext.broadcast(table)
+
+        def move(batches, shared=shared, begin=sweep == 0):
+            for batch in batches:
+                moved = []
+                for keys, kinds, *row in unpack_contexts(batch):
+                    if begin and len(frequent):
+                        at = find(frequent, keys)
+                        kinds = np.where(at >= 0, first[at], kinds)
+                    moved.append(exchange(kinds, *row, shared.value).astype(np.uint8).tobytes())
+                yield batch.set_column(batch.schema.get_field_index("kinds"), "kinds", pa.array(moved, pa.binary()))
+
+        clustered = stored(clustered.mapInArrow(move, CLUSTERED), "word-classes")
+        if sweep < SWEEPS - 1:
+            table = class_table(clustered)
+    return clustered.select("bucket", "keys", "counts", "kinds")
 
 
 def look_up(docs: DataFrame, chunk_column: str, vocabulary: DataFrame, buckets: int) -> DataFrame:
@@ -209,31 +287,33 @@ def look_up(docs: DataFrame, chunk_column: str, vocabulary: DataFrame, buckets:
                 keys = np.frombuffer(keys, np.uint64)
                 at = find(words, keys)
                 has = at >= 0
-                rows.append((chunk, keys[has].tobytes(), np.log10(counts[at[has]]).astype(np.float32).tobytes(), kinds[at[has]].tobytes()))
-        return pa.Table.from_batches([record_batch("chunk int,keys binary,logs binary,kinds binary",
+                rows.append((chunk, keys[has].tobytes(), counts[at[has]].tobytes(), kinds[at[has]].tobytes()))
+        return pa.Table.from_batches([record_batch("chunk int,keys binary,counts binary,kinds binary",
                                                    list(zip(*rows, strict=True)) or [[]] * 4)])
 
     return (docs.groupBy(chunk_column).applyInArrow(ask, "bucket int, chunk int, keys binary").groupBy("bucket")
-            .cogroup(vocabulary.groupBy("bucket")).applyInArrow(answer, "chunk int, keys binary, logs binary, kinds binary"))
+            .cogroup(vocabulary.groupBy("bucket")).applyInArrow(answer, "chunk int, keys binary, counts binary, kinds binary"))
 
 
-SCORED = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, words double, pairs binary"
+SCORED = "held_out boolean, n_tokens bigint, n_known bigint, base double, words double, pairs binary"
 
 
 def describe(docs: DataFrame, chunk_column: str, answers: DataFrame, totals: Totals) -> DataFrame:
     """Per document: what its score needs besides the class transitions, and how often each pair of classes occurs."""
+    fields = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {SCORED}"
     scale = np.log10(totals.words + totals.distinct + 1)
     end = np.log10(totals.texts + 1)
 
     def run(table: pa.Table, known: pa.Table) -> pa.Table:
         words = words_of(texts_of(table, "text"), lower=True)
         texts = table.num_rows
-        keys, logs, kinds = (np.concatenate([np.frombuffer(x, t) for x in known.column(c).to_pylist()] or [np.zeros(0, t)])
-                             for c, t in (("keys", np.uint64), ("logs", np.float32), ("kinds", np.uint8)))
+        keys, counts, kinds = (np.concatenate([np.frombuffer(x, t) for x in known.column(c).to_pylist()] or [np.zeros(0, t)])
+                             for c, t in (("keys", np.uint64), ("counts", np.int64), ("kinds", np.uint8)))
         order = np.argsort(keys)
         at = find(keys[order], words.hashes)
         has = at >= 0
-        log = np.where(has, logs[order][at] if len(keys) else 0, 0).astype(float)
+        seen = np.where(has, counts[order][at] if len(keys) else 0, 0)
+        log = np.log10(np.maximum(seen, 1))
         kind = np.where(has, kinds[order][at] if len(keys) else 0, RARE).astype(np.int64)
         owner, n = words.owner(), words.lengths()
         # Each text's classes, with its end after them; a text begins after the end of another.
@@ -241,18 +321,18 @@ def describe(docs: DataFrame, chunk_column: str, answers: DataFrame, totals: Tot
         line[np.arange(len(kind)) + owner + 1] = kind
         pair = line[:-1] * KINDS + line[1:]
         where = np.repeat(np.arange(texts), n + 1)
-        seen, times = np.unique(where * KINDS**2 + pair, return_counts=True)
-        edges = np.searchsorted(seen, np.arange(texts + 1) * KINDS**2)
-        packed = np.stack([seen % KINDS**2, times]).astype(np.uint32)
+        pairs, times = np.unique(where * KINDS**2 + pair, return_counts=True)
+        edges = np.searchsorted(pairs, np.arange(texts + 1) * KINDS**2)
+        packed = np.stack([pairs % KINDS**2, times]).astype(np.uint32)
         total = lambda x: np.bincount(owner, x, texts)
         unseen = np.where(kind == RARE, ~has, 0)
-        return pa.Table.from_batches([record_batch(SCORED, [
-            table.column("doc_id").combine_chunks().cast(pa.int64()), table.column("held_out").combine_chunks(), n + 1,
-            total(has).astype(np.int64) + (totals.texts > 0), total(np.log10(np.round(10**log) * has + 1)) + end - (n + 1) * scale,
+        return pa.Table.from_batches([record_batch(fields, [
+            table.column("doc_id").combine_chunks(), table.column("held_out").combine_chunks(), n + 1,
+            total(has).astype(np.int64) + (totals.texts > 0), total(np.log10(seen + 1)) + end - (n + 1) * scale,
             total(log * (kind != RARE)) + total(unseen) * unseen_log(totals) + total((kind == RARE) & has) * once_log(totals),
             [packed[:, a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]])])
 
-    return docs.groupBy(chunk_column).cogroup(answers.groupBy("chunk")).applyInArrow(run, SCORED)
+    return docs.groupBy(chunk_column).cogroup(answers.groupBy("chunk")).applyInArrow(run, fields)
 
 
 def unseen_log(totals: Totals) -> float:
@@ -282,10 +362,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rows, buckets = in_chunks(docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out")), "text")
     training = docs.where(~F.coalesce("held_out", F.lit(False))).select("text")
     vocabulary = stored(count_words(training, buckets), "words")
-    totals, core = vocabulary_totals(vocabulary, training.count())
-    core = np.sort(core)
-    group, affinity = core_classes(training, core)
-    vocabulary = stored(classify(training, vocabulary, core, group, affinity, buckets), "word-classes")
+    totals, frequent = vocabulary_totals(vocabulary, training.count())
+    frequent = np.sort(frequent)
+    vocabulary = cluster(stored(context_counts(training, vocabulary, frequent, buckets), "word-contexts"), frequent)
     found = stored(describe(rows, "__chunk", look_up(rows, "__chunk", vocabulary, buckets), totals), "word-scores")
 
     def add(batches):
@@ -308,8 +387,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     within[[RARE, END]] = 0
     table = (follow - within).reshape(-1)
     shared = spark.sparkContext.broadcast((table, totals.words))
-    fields = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
-              "score double, perplexity double")
+    fields = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, "
+              "train_tokens bigint, base_score double, score double, perplexity double")
 
     def score(batches):
         table, train_tokens = shared.value

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -277,6 +278,59 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark):
     assert len(got) == 60 and all(r.score > r.base_score and r.n_tokens == 61 for r in got)
 
 
+def test_exchange_finds_the_likeliest_class_of_each_word(monkeypatch):
+    monkeypatch.setattr(classlm, "BLOCK_COUNTS", 3)
+    rnd = np.random.default_rng(3)
+    follows = rnd.integers(0, 4, (9, classlm.CONTEXTS)) * (rnd.random((9, classlm.CONTEXTS)) < 0.02)
+    follows[:, 0] += 1
+    word, context = np.nonzero(follows)
+    times = follows[word, context]
+    kinds = rnd.integers(0, 5, 9)
+
+    table = classlm.count_classes(kinds, word, context, times)
+    got = classlm.exchange(kinds, word, context, times, table)
+    usual = (table.sum(1) + 1) / (table.sum() + len(table))
+    for w in range(9):
+        others = table.copy()
+        others[:, kinds[w]] -= follows[w]
+        shares = (others + classlm.SMOOTHING * usual[:, None]) / (others.sum(0) + classlm.SMOOTHING)
+        fit = follows[w] @ np.log(shares[:, : classlm.CLASSES])
+        assert fit[got[w]] == pytest.approx(fit.max())
+
+
+def test_all_recurring_words_are_clustered_by_what_they_follow(spark, monkeypatch):
+    # With three frequent words only, nearly all words depend on the sweeps over the whole vocabulary.
+    monkeypatch.setattr(classlm, "FREQUENT", 3)
+    rnd = random.Random(2)
+    texts = [" ".join(f"{'ab'[j % 2]}{rnd.randint(0, 40)}" for j in range(40)) for _ in range(300)] + ["once"]
+    training = spark.createDataFrame([(x,) for x in texts], "text string")
+    vocabulary = classlm.count_words(training, 3)
+    totals, frequent = classlm.vocabulary_totals(vocabulary, len(texts))
+    frequent = np.sort(frequent)
+    kinds = {}
+    for row in classlm.cluster(classlm.context_counts(training, vocabulary, frequent, 3), frequent).collect():
+        kinds |= dict(zip(np.frombuffer(row["keys"], np.uint64).tolist(), row["kinds"], strict=True))
+    of = lambda names: Counter(kinds[int(h)] for h in classlm.words_of([" ".join(names).encode()]).hashes)
+    first, second = of([f"a{i}" for i in range(41)]), of([f"b{i}" for i in range(41)])
+    assert len(kinds) == 83 and totals.distinct == 84 and set(of(["once"])) == {classlm.RARE}
+    assert classlm.RARE not in first | second
+    # Words of both kinds may share a context by hash, so a few can land among the others.
+    assert sum((first & second).values()) <= 4
+
+
+def test_word_counts_of_the_class_model(spark, texts):
+    """Known words, training words and base scores against a plain count; ids are texts here."""
+    rows = [(f"id {i}", x, i % 4 == 0) for i, x in enumerate(texts)]
+    tokens = {i: [w for w in re.split("[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), x or "")) if w] + [None] for i, x, _ in rows}
+    seen = Counter(w for i, _, out in rows if not out for w in tokens[i])
+    size = sum(seen.values())
+    got = {r.doc_id: r for r in classlm.score_texts(spark.createDataFrame(rows, "doc_id string, text string, held_out boolean")).collect()}
+    assert len(got) == len(rows)
+    for i, words in tokens.items():
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in seen for w in words), size)
+        assert got[i].base_score == pytest.approx(sum(np.log10((seen[w] + 1) / (size + len(seen) + 1)) for w in words), abs=1e-9)
+
+
 # Made-up pages for the test.
 PAGE = ("<html><head><title>T</title></head><body><div><a href='/a'>Home</a> <a href='/b'>News</a></div>{}"
         "<p>All rights stay with us</p></body></html>")
