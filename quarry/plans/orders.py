@@ -15,6 +15,7 @@ from quarry.functions.hashing import string_shard
 from quarry.functions.text import decimal_value
 from quarry.functions.time import month_label
 from quarry.operators.keyed import write_by_two_keys
+from quarry.operators.pairs import count_pairs
 from quarry.operators.parsing import ORDER_COLUMNS, order_fields, revenue, typed_orders, valid_orders
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.sorting import freeze, number_rows
@@ -418,16 +419,10 @@ WHERE CASE lookup WHEN 'user' THEN user_id = '99990000001' ELSE product_id = '89
 
 
 def order_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that a user ordered in the same calendar month, by how many users.
-
-    Each basket meets itself item by item, so a basket of many products spreads over many tasks.
-    """
-    baskets = freeze(typed_orders(_orders(spark, data_dir)).select("user_id", "order_month", "product_id").distinct(), "baskets")
-    other = baskets.withColumnRenamed("product_id", "product_b")
-    pairs = baskets.withColumnRenamed("product_id", "product_a").join(other, ["user_id", "order_month"]).where("product_a < product_b")
-    # A user counts once, in however many months.
-    return (pairs.select("product_a", "product_b", "user_id").distinct()
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("users")))
+    """Pairs of products that a user ordered in the same calendar month, by how many users."""
+    baskets = typed_orders(_orders(spark, data_dir)).select("user_id", "order_month", "product_id")
+    return count_pairs(baskets, "user_id", "order_month", "product_id").select(
+        F.col("a").alias("product_a"), F.col("b").alias("product_b"), "users")
 
 
 ORDER_BASKET_PAIRS_SQL = ORDER_VALID_CTE + """
