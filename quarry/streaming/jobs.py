@@ -108,12 +108,16 @@ def stream_monthly_top_orders(spark: SparkSession, source: str, output: str, che
         return top_orders(rows, n)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = order_fields(batch).persist()
+        # Only what is written is kept in memory: the lines set aside, and the totals of the others.
+        bad = F.col("reason").isNotNull()
+        parsed = valid_orders(order_fields(batch), on_bad_number="keep").select(
+            *[F.when(bad, F.col(c)).alias(c) for c in ("src_file", "byte_offset", "line")],
+            "reason", "user_id", "year_month", "total").persist()
         try:
-            parsed.where(F.col("reason").isNotNull()).select("src_file", "byte_offset", "line", "reason") \
+            parsed.where(bad).select("src_file", "byte_offset", "line", "reason") \
                 .write.mode("overwrite").parquet(_batch_dir(f"{output}/quarantine", batch_id))
             store.compact_if_many(top, writing=str(batch_id))
-            store.write(top(valid_orders(parsed)), str(batch_id))
+            store.write(top(parsed.where(~bad)), str(batch_id))
         finally:
             parsed.unpersist()
     run_batches(read_line_stream(spark, source, files_per_batch=files_per_batch), handle, checkpoint)
